@@ -192,12 +192,22 @@ def map_images(
     extras: Sequence[tuple[str, str]] = (),
     image_col: str = "image",
     keep_image: bool = True,
+    batch_fn: Callable[[list[np.ndarray]], list[list[tuple[np.ndarray | None, dict]]]] | None = None,
+    batch_size: int = 64,
+    keep_invalid: bool = False,
 ) -> DataFrame:
     """Apply ``fn`` to each normalised image, one output row per item it yields.
 
     ``fn`` gets the 3-channel array and yields ``(array or None, extra values)``;
     ``extras`` names and types the extra columns. Other input columns are
     repeated on every output row. Undecodable rows yield nothing.
+
+    With ``batch_fn`` instead, images are handed over in lists of at most
+    ``batch_size`` (for models whose cost is one call per batch), and it
+    returns, per image, the list of ``(array or None, extra values)``.
+
+    With ``keep_invalid`` an undecodable row gives one output row whose image
+    and extra columns are NULL.
     """
     ship_package(df.sparkSession)
     in_schema = df.schema
@@ -239,14 +249,33 @@ def map_images(
                     names.append(n)
                 return pa.RecordBatch.from_arrays(rb_cols, names=names)
 
-            for i in range(len(batch)):
-                h, w, c = heights[i], widths[i], chans[i]
-                if not valid[i] or h is None or h <= 0 or w <= 0:
-                    continue
-                arr = normalize_array(to_array(h, w, c, datas[i].as_py()))
-                for out, vals in fn(arr):
+            def results():
+                chunk_idx: list[int] = []
+                chunk: list[np.ndarray] = []
+                for i in range(len(batch)):
+                    h, w, c = heights[i], widths[i], chans[i]
+                    if not valid[i] or h is None or h <= 0 or w <= 0:
+                        if keep_invalid:
+                            yield i, None, [(None, {})]
+                        continue
+                    arr = normalize_array(to_array(h, w, c, datas[i].as_py()))
+                    if batch_fn is None:
+                        yield i, arr, fn(arr)
+                        continue
+                    chunk_idx.append(i)
+                    chunk.append(arr)
+                    if len(chunk) >= batch_size:
+                        yield from zip(chunk_idx, chunk, batch_fn(chunk))
+                        chunk_idx, chunk = [], []
+                if chunk:
+                    yield from zip(chunk_idx, chunk, batch_fn(chunk))
+
+            for i, arr, produced in results():
+                for out, vals in produced:
                     take.append(i)
-                    if keep_image:
+                    if keep_image and arr is None:
+                        out_imgs.append(None)
+                    elif keep_image:
                         o = np.ascontiguousarray(out if out is not None else arr)
                         out_imgs.append(
                             {"origin": origins[i], "height": int(o.shape[0]), "width": int(o.shape[1]),
@@ -258,6 +287,7 @@ def map_images(
                     if size >= MAX_BATCH_BYTES:
                         yield flush()
                         take, out_imgs, out_extra, size = [], [], [[] for _ in extras], 0
+                        # flush() reads these names from the enclosing scope
             if take:
                 yield flush()
 
@@ -344,3 +374,25 @@ def image_shapes(df: DataFrame, image_col: str = "image") -> DataFrame:
             "n_channels": F.when(bad, F.lit(-1)).otherwise(img.getField("nChannels")),
         }
     )
+
+
+def raw_pixel_sums(df: DataFrame, image_col: str = "image", out_col: str = "pixel_sum") -> DataFrame:
+    """Sum of all stored channel bytes (alpha included) per image; -1 when the bytes did not decode."""
+    ship_package(df.sparkSession)
+    out_schema = df.select("*", F.lit(0).cast("bigint").alias(out_col)).schema
+
+    def run(batches):
+        for batch in batches:
+            images = batch.column(image_col)
+            heights = images.field("height").to_pylist()
+            datas = images.field("data")
+            valid = images.is_valid().to_pylist()
+            sums = []
+            for i, h in enumerate(heights):
+                if not valid[i] or h is None or h <= 0:
+                    sums.append(-1)
+                else:
+                    sums.append(int(np.frombuffer(datas[i].as_py(), dtype=np.uint8).sum(dtype=np.int64)))
+            yield batch.append_column(out_col, pa.array(sums, pa.int64()))
+
+    return df.mapInArrow(run, out_schema)

@@ -16,7 +16,7 @@ from screenlens.functions.labels import folder_label
 from screenlens.functions.paths import folder, split_folder
 
 
-def conform_verdicts(df: DataFrame, id_col: str = "id", crystal_col: str = "crystal") -> DataFrame:
+def conform_verdicts(df: DataFrame, id_col: str = "id", crystal_col: str = "crystal", keep: tuple[str, ...] = ()) -> DataFrame:
     """Impose the non-null ``(id string, crystal boolean)`` schema, failing on any NULL.
 
     A NULL raises an error naming the column when the rows are evaluated, so a
@@ -30,7 +30,9 @@ def conform_verdicts(df: DataFrame, id_col: str = "id", crystal_col: str = "crys
         # the column non-nullable in the schema.
         return F.coalesce(checked, F.lit(filler)).alias(name)
 
-    return df.select(required(id_col, "string", "").alias("id"), required(crystal_col, "boolean", False).alias("crystal"))
+    return df.select(
+        required(id_col, "string", "").alias("id"), required(crystal_col, "boolean", False).alias("crystal"), *keep
+    )
 
 
 def filter_by_verdict(df: DataFrame, flag: bool = True, crystal_col: str = "crystal") -> DataFrame:
