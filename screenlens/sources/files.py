@@ -48,7 +48,7 @@ def _local_path(uri: str) -> str | None:
 
 
 def map_root(path: str, from_prefix: str | None, to_prefix: str | None) -> str:
-    if from_prefix and path.startswith(from_prefix):
+    if from_prefix is not None and path.startswith(from_prefix):
         return (to_prefix or "") + path[len(from_prefix):]
     return path
 
@@ -112,6 +112,8 @@ class _Client:
     def write(self, target: str, data: bytes) -> None:
         local = _local_path(target)
         if local is not None:
+            if not os.path.isabs(local):
+                raise ValueError(f"refusing to write a relative path: {target!r}")
             parent = os.path.dirname(local)
             os.makedirs(parent, exist_ok=True)
             tmp = os.path.join(parent, f".{os.path.basename(local)[:80]}.tmp-{uuid.uuid4().hex}")
