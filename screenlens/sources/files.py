@@ -56,6 +56,31 @@ def map_root(path: str, from_prefix: str | None, to_prefix: str | None) -> str:
 # --------------------------------------------------------------------------- reading
 
 
+_WILDCARDS = set("*?[{")
+
+
+def split_glob(glob: str) -> tuple[str, str | None]:
+    """``(directory glob, file-name pattern)`` for a glob whose last segment has wildcards.
+
+    Expanding a glob down to single files makes the driver resolve every file
+    as its own root path, which is slow for millions of files. Globbing only
+    the directories and filtering names with ``pathGlobFilter`` keeps the
+    listing a parallel directory scan.
+    """
+    head, _, last = glob.rstrip("/").rpartition("/")
+    if head and _WILDCARDS & set(last) and not ({"{", "["} & set(last)):
+        return head, last
+    return glob, None
+
+
+def binary_file_reader(reader, glob: str):
+    """Apply a glob to a binary-file reader (batch or streaming): returns ``(reader, path)``."""
+    directories, names = split_glob(glob)
+    if names is not None:
+        reader = reader.option("pathGlobFilter", names)
+    return reader, directories
+
+
 def scan_binary_files(spark: SparkSession, glob: str, alias: tuple[str, str] | None = None) -> DataFrame:
     """``(path, modification_time, length, content)`` for every listed file matching ``glob``.
 
@@ -63,7 +88,8 @@ def scan_binary_files(spark: SparkSession, glob: str, alias: tuple[str, str] | N
     or mirror with the ids of their canonical location, for example a local
     copy of ``s3a://`` objects. A glob that matches nothing is an error.
     """
-    df = spark.read.format("binaryFile").load(glob)
+    reader, directories = binary_file_reader(spark.read.format("binaryFile"), glob)
+    df = reader.load(directories)
     path = normalize_file_uri(F.col("path"))
     if alias:
         listed, canonical = alias

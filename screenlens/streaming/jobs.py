@@ -21,7 +21,7 @@ from screenlens.operators.images import decode_image_column
 from screenlens.operators.uploads import decode_uploads
 from screenlens.operators.verdicts import conform_verdicts, verdict_counts
 from screenlens.session import register_codecs
-from screenlens.sources.files import CLASSIFY_GLOB, as_uri
+from screenlens.sources.files import CLASSIFY_GLOB, as_uri, binary_file_reader
 from screenlens.sources.results import VERDICT_SCHEMA, append_batch, read_results
 
 UPLOAD_SCHEMA = "filename string, contents string, last_modified double"
@@ -95,7 +95,8 @@ def stream_classify_new_files(
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.load(glob)
+    reader, directories = binary_file_reader(reader, glob)
+    files = reader.load(directories)
     path = normalize_file_uri(F.col("path"))
     if alias:
         path = rebase(path, as_uri(alias[0]).rstrip("/") + "/", alias[1])
