@@ -30,6 +30,7 @@ from screenlens.functions.paths import (
     strip_scheme,
 )
 from screenlens.functions.waves import wave_of
+from screenlens.session import cut_lineage
 
 
 def content_key(content="content"):
@@ -166,12 +167,14 @@ def duplicate_image_contents(df: DataFrame) -> DataFrame:
 def train_test_leakage(df: DataFrame) -> DataFrame:
     """Contents present in both the train and the test split, with all their paths.
 
-    The leaking contents are found from counts first; only their rows are then
-    grouped to list paths, so contents that do not leak never build an array.
+    File bytes are read and hashed once into slim ``(path, split, digest)``
+    rows, which are checkpointed. The leaking contents are then found from
+    counts, and only their rows are grouped to list paths, so a content that
+    does not leak never builds an array however many copies it has.
     """
-    rows = df.where((F.col("length") > 0) & split_folder("path").isin(list(SPLIT_FOLDERS))).select(
+    rows = cut_lineage(df.where((F.col("length") > 0) & split_folder("path").isin(list(SPLIT_FOLDERS))).select(
         "path", split_folder("path").alias("sf"), content_key().alias("key"), F.md5("content").alias("content_md5")
-    )
+    ))
     counts = rows.groupBy("key").agg(
         count_where(F.col("sf") == "train-jpg").alias("n_train"),
         count_where(F.col("sf") == "test-jpg").alias("n_test"),

@@ -80,11 +80,11 @@ def repeat_uploads(df: DataFrame) -> DataFrame:
 def top_upload_names(df: DataFrame, support: float = 0.01) -> DataFrame:
     """File names making up at least ``support`` of all uploads, with their counts.
 
-    Counts combine map-side per name, and the threshold is a scalar subquery
-    over the same grouped result.
+    Counts combine map-side per name; the threshold is a scalar subquery
+    counting the input rows (answered from Parquet footers where possible).
     """
     per_name = df.groupBy("filename").agg(F.count(F.lit(1)).alias("n"))
-    total = per_name.agg(F.sum("n")).scalar()
+    total = df.agg(F.count(F.lit(1))).scalar()
     return per_name.where(F.col("n") >= F.lit(support) * total).select(
         "filename", F.col("n").cast("double").alias("count_estimate")
     )

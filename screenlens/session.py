@@ -37,14 +37,21 @@ IMAGE_STRUCT = T.StructType(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+
+    When it is unset, a local-mode session (one machine, so a local folder is
+    shared by all its executors) gets a new temporary folder; a cluster
+    session gets an error, as a machine-local folder would not be shared.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
+            )
+        d = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="screenlens-"))
     return d.rstrip("/")
 
 
@@ -58,8 +65,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-    return shared_dir(spark)
+        d = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
+    return d.rstrip("/")
 
 
 def _codec_jar() -> str:
@@ -133,3 +143,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("screenlens", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(zpath)
     sc._screenlens_shipped = True
+
+
+def cut_lineage(df):
+    """Materialise ``df`` into the shared checkpoint folder and return a frame reading it.
+
+    Used where one expensive pass (decoding, parsing, hashing bytes) feeds
+    several outputs, and to keep recovery after a lost executor from
+    recomputing long lineages.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
