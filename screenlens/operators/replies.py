@@ -62,3 +62,19 @@ def model_reply_accuracy(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("verdict") == (F.col("label") == 1)).cast("double")).alias("accuracy"),
     )
+
+
+def reply_rank_matrix(df: DataFrame) -> DataFrame:
+    """Counts of (first class, second class) over distinct ids: which classes the model confuses.
+
+    Replies with fewer than two classes give a NULL second class.
+    """
+    return (
+        distinct_replies(df)
+        .select(
+            F.try_element_at("classes", F.lit(1)).alias("first_class"),
+            F.try_element_at("classes", F.lit(2)).alias("second_class"),
+        )
+        .groupBy("first_class", "second_class")
+        .agg(F.count(F.lit(1)).alias("n_ids"))
+    )

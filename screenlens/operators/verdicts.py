@@ -208,3 +208,25 @@ def verdict_counts_by_folder(images: DataFrame, verdicts: DataFrame) -> DataFram
         F.coalesce(F.sum("n_null"), F.lit(0)).cast("bigint").alias("nulls"),
         count_where(F.col("n_rows").isNull()).alias("unscored"),
     )
+
+
+def verdict_drift_by_day(images: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per UTC day of the images' modification time: images, scored images and verdict rows.
+
+    A shift in the crystal share from one day to the next points at a change
+    in imaging or in the classifier. Verdicts are combined per id before the
+    join, so repeated rows cost nothing in the shuffle.
+    """
+    per_id = _per_id(verdicts).select(F.col("id").alias("path"), "n_true", "n_false")
+    # The UTC calendar day, whatever the session time zone.
+    utc_wall_clock = F.to_utc_timestamp("modification_time", F.current_timezone())
+    days = images.select("path", F.to_date(utc_wall_clock).alias("day"))
+    joined = days.join(per_id, "path", "left")
+    out = joined.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_images"),
+        count_where((F.col("n_true") + F.col("n_false")) > 0).alias("n_scored"),
+        F.coalesce(F.sum("n_true"), F.lit(0)).cast("bigint").alias("crystal_rows"),
+        F.coalesce(F.sum("n_false"), F.lit(0)).cast("bigint").alias("junk_rows"),
+    )
+    total = F.col("crystal_rows") + F.col("junk_rows")
+    return out.withColumn("crystal_share", F.when(total > 0, F.col("crystal_rows") / total))

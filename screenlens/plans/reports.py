@@ -88,6 +88,11 @@ def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.stored_verdict_accuracy(_t(spark, tables_dir, "verdicts"), _t(spark, tables_dir, "image_files"))
 
 
+def verdict_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images, scored images and crystal share per day of image modification time."""
+    return V.verdict_drift_by_day(_t(spark, tables_dir, "image_files"), _t(spark, tables_dir, "verdicts"))
+
+
 # ----------------------------------------------------------------- image tree listing
 
 
@@ -158,6 +163,10 @@ def model_reply_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.model_reply_accuracy(_t(spark, tables_dir, "model_replies"))
 
 
+def reply_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.reply_rank_matrix(_t(spark, tables_dir, "model_replies"))
+
+
 # ----------------------------------------------------------------- uploads
 
 
