@@ -106,3 +106,22 @@ def test_stream_new_files_once_each(spark, workdir):
                                 available_now=True).awaitTermination()
     ids = [r.id for r in read_results(spark, results).collect()]
     assert len(ids) == len(set(ids)) == len(PATHS) + 2
+
+
+def test_pipeline_scoring_as_columns_equals_mllib(spark, workdir):
+    from pyspark.ml import PipelineModel
+
+    from screenlens.plans.model_jobs import training_job
+
+    tree = os.path.join(workdir, "tree")
+    enc = png_tree(spark, tree)
+    model_path = os.path.join(workdir, "model")
+    training_job(spark, os.path.join(workdir, "results"), model_path, f"{tree}/*/*/*/*.jpeg",
+                 alias=(tree, "s3a://")).collect()
+    model = PipelineModel.load(model_path)
+    files = enc.union(spark.createDataFrame([("s3a://bucket/train-jpg/Clear/bad.jpeg", bytearray(b"text"))], enc.schema))
+    by_columns = {r.path: r.crystal for r in C.classify_files(files, model).collect()}
+    decoded = I.decode_images(enc).where(I.is_valid_image())
+    by_mllib = {r.path: r.prediction == 1.0 for r in model.transform(decoded).collect()}
+    assert by_columns.pop("s3a://bucket/train-jpg/Clear/bad.jpeg") is None
+    assert by_columns == by_mllib
