@@ -44,10 +44,19 @@ def decode_images(
     path_col: str = "path",
     image_col: str = "image",
     drop_invalid: bool = False,
+    fail_invalid: bool = False,
 ) -> DataFrame:
-    """Add the decoded image struct; with ``drop_invalid`` undecodable rows are dropped."""
+    """Add the decoded image struct.
+
+    Undecodable rows keep an image with dimensions -1; ``drop_invalid`` drops
+    them and ``fail_invalid`` fails the job naming the first such path.
+    """
     register_codecs(df.sparkSession)
     out = df.withColumn(image_col, decode_image_column(F.col(content_col), F.col(path_col)))
+    if fail_invalid:
+        img = F.col(image_col)
+        message = F.concat(F.lit("not a readable image: "), F.col(path_col).cast("string"))
+        out = out.withColumn(image_col, F.when(img.getField("height") <= 0, F.raise_error(message)).otherwise(img))
     if drop_invalid:
         out = out.where(F.col(f"{image_col}.height") > 0)
     return out
@@ -133,9 +142,15 @@ def _rotation_map(w: int, h: int, degrees: int):
     return hit
 
 
-def rotate_array(a: np.ndarray, degrees: int) -> np.ndarray:
-    """Counter-clockwise rotation about the centre on the original canvas, padding with black."""
+def rotate_array(a: np.ndarray, degrees: int, expand: bool = False) -> np.ndarray:
+    """Counter-clockwise rotation about the centre on the original canvas, padding with black.
+
+    With ``expand`` the canvas turns with the image (width and height swap at
+    90 and 270 degrees), so nothing is cropped.
+    """
     h, w = a.shape[:2]
+    if expand:
+        return np.rot90(a, degrees // 90)
     if degrees == 0:
         return a
     valid, sy, sx = _rotation_map(w, h, degrees)
@@ -319,13 +334,14 @@ def mirror_images(df: DataFrame, image_col: str = "image", with_checksum: bool =
 
 
 def rotate_images(
-    df: DataFrame, degrees: Sequence[int] = (0, 90, 180, 270), image_col: str = "image", with_checksum: bool = False
+    df: DataFrame, degrees: Sequence[int] = (0, 90, 180, 270), image_col: str = "image", with_checksum: bool = False,
+    expand: bool = False,
 ) -> DataFrame:
-    """One row per (image, angle): counter-clockwise rotation on the original canvas."""
+    """One row per (image, angle): counter-clockwise rotation on the original canvas (or an expanded one)."""
 
     def fn(a):
         for d in degrees:
-            r = rotate_array(a, d)
+            r = rotate_array(a, d, expand)
             vals = {"degrees": d}
             if with_checksum:
                 vals["checksum"] = pixel_checksum(r)

@@ -98,3 +98,18 @@ def test_text_is_not_an_image(spark):
     img = I.decode_images(df).collect()[0].image
     assert (img.height, img.width, img.nChannels) == (-1, -1, -1)
     assert I.decode_images(df, drop_invalid=True).count() == 0
+
+
+def test_expanded_rotation_is_lossless():
+    a = np.arange(2 * 4 * 3, dtype=np.uint8).reshape(2, 4, 3)
+    r = I.rotate_array(a, 90, expand=True)
+    assert r.shape == (4, 2, 3)
+    assert (I.rotate_array(r, 270, expand=True) == a).all()
+
+
+def test_fail_on_invalid_names_the_path(spark):
+    import pytest
+
+    df = spark.createDataFrame([("s3a://b/x/notes.jpeg", bytearray(b"text"))], "path string, content binary")
+    with pytest.raises(Exception, match="notes.jpeg"):
+        I.decode_images(df, fail_invalid=True).collect()
