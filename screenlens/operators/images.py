@@ -201,6 +201,26 @@ _IMAGE_ARROW = pa.struct(
 )
 
 
+def _image_array(items: list) -> pa.StructArray:
+    """Image structs from ``(origin, height, width, bytes)`` tuples (None for a NULL image), built column-wise."""
+    present = [t is not None for t in items]
+    cols = list(zip(*[t if t is not None else (None, None, None, None) for t in items])) or [[], [], [], []]
+    n = len(items)
+    mask = pa.array([not p for p in present], pa.bool_())
+    return pa.StructArray.from_arrays(
+        [
+            pa.array(cols[0], pa.string()),
+            pa.array(cols[1], pa.int32()),
+            pa.array(cols[2], pa.int32()),
+            pa.array([3 if p else None for p in present], pa.int32()),
+            pa.array([MODE_8UC3 if p else None for p in present], pa.int32()),
+            pa.array(cols[3], pa.binary()),
+        ],
+        fields=list(_IMAGE_ARROW),
+        mask=mask if n and not all(present) else None,
+    )
+
+
 def map_images(
     df: DataFrame,
     fn: Callable[[np.ndarray], Iterator[tuple[np.ndarray | None, dict]]],
@@ -257,7 +277,7 @@ def map_images(
                 rb_cols = [batch.column(n).take(pa.array(take, pa.int64())) for n in pass_names]
                 names = list(pass_names)
                 if keep_image:
-                    rb_cols.append(pa.array(out_imgs, _IMAGE_ARROW))
+                    rb_cols.append(_image_array(out_imgs))
                     names.append(image_col)
                 for n, t, vals in zip(extra_names, extra_types, out_extra):
                     rb_cols.append(pa.array(vals, t))
@@ -292,10 +312,7 @@ def map_images(
                         out_imgs.append(None)
                     elif keep_image:
                         o = np.ascontiguousarray(out if out is not None else arr)
-                        out_imgs.append(
-                            {"origin": origins[i], "height": int(o.shape[0]), "width": int(o.shape[1]),
-                             "nChannels": 3, "mode": MODE_8UC3, "data": o.tobytes()}
-                        )
+                        out_imgs.append((origins[i], int(o.shape[0]), int(o.shape[1]), o.tobytes()))
                         size += o.nbytes
                     for j, n in enumerate(extra_names):
                         out_extra[j].append(vals.get(n))
