@@ -178,7 +178,7 @@ def channel_means(a: np.ndarray) -> tuple[float, float, float, float]:
     return float(m[0]), float(m[1]), float(m[2]), float(a.mean(dtype=np.float64))
 
 
-# --------------------------------------------------------------------------- mapInArrow driver
+# --------------------------------------------------------------------------- mapInArrow runner
 
 _EXTRA_ARROW = {
     "int": pa.int32(),

@@ -11,7 +11,7 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     out = {}
     for name in sorted(os.listdir(_HERE)):
         if name.endswith(".sql"):

@@ -9,14 +9,14 @@ import duckdb
 import pytest
 
 from screenlens.plans import reports as R
-from screenlens.plans.sql import reference_sql
+from screenlens.plans.sql import result_sql
 
 TABLES = ["image_files", "store_objects", "record_shards", "model_replies", "verdicts", "uploads", "label_records"]
 
 # Report functions whose name matches their SQL file.
 REPORTS = {
     name: getattr(R, name)
-    for name in reference_sql()
+    for name in result_sql()
     if callable(getattr(R, name, None))
 }
 REPORTS["export_labels_job"] = R.export_labels
@@ -49,7 +49,7 @@ def duck(tables_dir, sql):
 def test_report_matches_sql(spark, data_root, scale, name):
     tables_dir = os.path.join(data_root, scale)
     df = REPORTS[name](spark, tables_dir)
-    cols, rows = duck(tables_dir, reference_sql()[name])
+    cols, rows = duck(tables_dir, result_sql()[name])
     assert df.columns == cols
     got = Counter(tuple(norm(r[c]) for c in df.columns) for r in df.collect())
     want = Counter(tuple(norm(v) for v in r) for r in rows)
