@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders and the JVM image codecs.
+"""Session helpers: shared work folders and the JVM functions (image codecs, record framing).
 
 Jobs that cut lineage or stage intermediate files write under the folder the
 cluster names in ``spark.checkpoint.dir``: every executor can reach it, and it
@@ -17,11 +17,22 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-_JVM_SOURCE = os.path.join(os.path.dirname(__file__), "jvm", "ImageCodec.java")
+_JVM_DIR = os.path.join(os.path.dirname(__file__), "jvm")
+_JVM_SOURCES = [os.path.join(_JVM_DIR, n) for n in ("ImageCodec.java", "RecordFrames.java")]
 
 #: Names under which the JVM codecs are registered in a session.
 DECODE_FN = "screenlens_decode_image"
 ENCODE_FN = "screenlens_encode_image"
+FRAMES_FN = "screenlens_tfrecord_frames"
+
+#: Result of the TFRecord framing function.
+FRAMES_STRUCT = T.StructType(
+    [
+        T.StructField("payloads", T.ArrayType(T.BinaryType()), True),
+        T.StructField("stop", T.LongType(), True),
+        T.StructField("size", T.LongType(), True),
+    ]
+)
 
 #: Spark's image struct, as produced by the "image" data source.
 IMAGE_STRUCT = T.StructType(
@@ -82,8 +93,11 @@ def _codec_jar() -> str:
     prebuilt = os.environ.get("SCREENLENS_CODEC_JAR")
     if prebuilt:
         return prebuilt
-    with open(_JVM_SOURCE, "rb") as fh:
-        digest = hashlib.sha256(fh.read()).hexdigest()[:16]
+    h = hashlib.sha256()
+    for src in _JVM_SOURCES:
+        with open(src, "rb") as fh:
+            h.update(fh.read())
+    digest = h.hexdigest()[:16]
     out_dir = os.path.join(tempfile.gettempdir(), f"screenlens-codec-{digest}")
     jar = os.path.join(out_dir, "screenlens-codec.jar")
     if os.path.exists(jar):
@@ -96,7 +110,7 @@ def _codec_jar() -> str:
         classes = os.path.join(build, "classes")
         os.makedirs(classes)
         subprocess.run(
-            ["javac", "-nowarn", "-cp", spark_jars, "-d", classes, _JVM_SOURCE],
+            ["javac", "-nowarn", "-cp", spark_jars, "-d", classes, *_JVM_SOURCES],
             check=True,
             capture_output=True,
         )
@@ -110,13 +124,14 @@ def _codec_jar() -> str:
 
 
 def register_codecs(spark: SparkSession) -> None:
-    """Register the executor-side image decoder and encoder in this session."""
-    if spark.catalog.functionExists(DECODE_FN) and spark.catalog.functionExists(ENCODE_FN):
+    """Register the executor-side image decoder, image encoder and TFRecord framing in this session."""
+    if all(spark.catalog.functionExists(f) for f in (DECODE_FN, ENCODE_FN, FRAMES_FN)):
         return
     jar = _codec_jar()
     spark.sql(f"ADD JAR '{jar}'")
     spark.udf.registerJavaFunction(DECODE_FN, "screenlens.jvm.ImageCodec$Decode", IMAGE_STRUCT)
     spark.udf.registerJavaFunction(ENCODE_FN, "screenlens.jvm.ImageCodec$Encode", T.BinaryType())
+    spark.udf.registerJavaFunction(FRAMES_FN, "screenlens.jvm.RecordFrames", FRAMES_STRUCT)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -54,3 +54,18 @@ def test_extract_and_integrity(spark):
     a, b = integ["train-jpg/a.tfrecord"], integ["train-jpg/b.tfrecord"]
     assert (a.n_records, a.n_unlabelled, a.broken, a.tail_bytes) == (2, 1, False, 0)
     assert (b.n_records, b.n_unlabelled, b.broken, b.tail_bytes) == (1, 0, True, 10)
+
+
+def test_jvm_framing_equals_python_framing(spark, data_root):
+    import os
+
+    import pandas as pd
+
+    from screenlens.sources.tfrecord import shard_frames
+
+    shards = spark.read.parquet(os.path.join(data_root, "sf0.01", "record_shards.parquet"))
+    got = {(r.archive, r.member): ([bytes(p) for p in r.frames.payloads], r.frames.stop)
+           for r in shard_frames(shards).collect()}
+    table = pd.read_parquet(os.path.join(data_root, "sf0.01", "record_shards.parquet"))
+    for a, m, c in zip(table.archive, table.member, table.content):
+        assert got[(a, m)] == read_frames(c)
