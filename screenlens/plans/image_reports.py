@@ -102,3 +102,50 @@ def invalid_images_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(~F.col("path").endswith(".jpeg"), F.lit("extension"))
     )
     return files.select("path", "length", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One table of what the inputs hold that no job can use: ``(source, problem, n_rows)``.
+
+    Image files by first quarantine reason, record shards with broken tails
+    and unlabelled records, uploads by blocking status, and label records
+    whose id is not an integer or whose label is no known class. Each part is
+    its own distributed report; the union is a few dozen rows.
+    """
+    from screenlens.functions.labels import exported_id
+    from screenlens.operators.uploads import upload_quality_report
+    from screenlens.sources.tfrecord import shard_integrity
+
+    images = (
+        invalid_images_report(spark, tables_dir)
+        .groupBy(F.col("reason").alias("problem"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit("image_files").alias("source"), "problem", "n_rows")
+    )
+    shards = shard_integrity(read_table(spark, tables_dir, "record_shards")).dropDuplicates(["archive", "member"])
+    shard_rows = shards.agg(
+        F.count_if("broken").alias("broken_tail"), F.coalesce(F.sum("n_unlabelled"), F.lit(0)).alias("unlabelled")
+    ).select(
+        F.lit("record_shards").alias("source"),
+        F.explode(F.array(
+            F.struct(F.lit("broken_tail").alias("problem"), F.col("broken_tail").cast("bigint").alias("n_rows")),
+            F.struct(F.lit("unlabelled_record").alias("problem"), F.col("unlabelled").cast("bigint").alias("n_rows")),
+        )).alias("p"),
+    ).select("source", "p.problem", "p.n_rows")
+    uploads = (
+        upload_quality_report(read_table(spark, tables_dir, "uploads"))
+        .where(F.col("status") != "ok")
+        .select(F.lit("uploads").alias("source"), F.col("status").alias("problem"), "n_rows")
+    )
+    labels = read_table(spark, tables_dir, "label_records")
+    label_rows = labels.agg(
+        F.count_if(exported_id("image_id").isNull()).alias("bad_id"),
+        F.count_if(~F.coalesce(F.col("label_text").isin(list(CLASS_NAMES)), F.lit(False))).alias("unknown_label"),
+    ).select(
+        F.lit("label_records").alias("source"),
+        F.explode(F.array(
+            F.struct(F.lit("bad_id").alias("problem"), F.col("bad_id").alias("n_rows")),
+            F.struct(F.lit("unknown_label").alias("problem"), F.col("unknown_label").alias("n_rows")),
+        )).alias("p"),
+    ).select("source", "p.problem", "p.n_rows")
+    return images.unionByName(shard_rows).unionByName(uploads).unionByName(label_rows)
