@@ -83,14 +83,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return d.rstrip("/")
 
 
-def _codec_jar() -> str:
-    """Build (once per source version) the jar holding the JVM image codecs.
-
-    ``SCREENLENS_CODEC_JAR`` may name a prebuilt jar, as a cluster deployment
-    would ship one; otherwise the driver compiles the bundled source with the
-    JDK and Spark's own jars, and ``ADD JAR`` distributes it to executors.
+def _codec_jar(spark: SparkSession | None = None) -> str:
+    """Build (once per source version) the jar holding the JVM functions.
+
+    The session setting ``spark.screenlens.codecJar`` (or the environment
+    variable ``SCREENLENS_CODEC_JAR``) may name a prebuilt jar, as a cluster
+    deployment would ship one; otherwise the driver compiles the bundled
+    sources with the JDK and Spark's own jars, and ``ADD JAR`` distributes the
+    jar to executors.
     """
-    prebuilt = os.environ.get("SCREENLENS_CODEC_JAR")
+    prebuilt = (spark.conf.get("spark.screenlens.codecJar", None) if spark is not None else None) or os.environ.get(
+        "SCREENLENS_CODEC_JAR"
+    )
     if prebuilt:
         return prebuilt
     h = hashlib.sha256()
@@ -127,7 +131,7 @@ def register_codecs(spark: SparkSession) -> None:
     """Register the executor-side image decoder, image encoder and TFRecord framing in this session."""
     if all(spark.catalog.functionExists(f) for f in (DECODE_FN, ENCODE_FN, FRAMES_FN)):
         return
-    jar = _codec_jar()
+    jar = _codec_jar(spark)
     spark.sql(f"ADD JAR '{jar}'")
     spark.udf.registerJavaFunction(DECODE_FN, "screenlens.jvm.ImageCodec$Decode", IMAGE_STRUCT)
     spark.udf.registerJavaFunction(ENCODE_FN, "screenlens.jvm.ImageCodec$Encode", T.BinaryType())
