@@ -41,6 +41,22 @@ def _commit_epochs(folder: str):
     return commit
 
 
+def _commit_counts(folder: str, keep_epochs: int):
+    """Commit each epoch's complete counts; drop epochs this query committed that fell out of the window."""
+    committed: list[int] = []
+
+    def commit(batch: DataFrame, epoch_id: int) -> None:
+        if append_batch(batch, folder, epoch_id):
+            committed.append(epoch_id)
+        while len(committed) > keep_epochs:
+            old = committed.pop(0)
+            spark = batch.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/batch={old}")
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    return commit
+
+
 def stream_verdict_counts(
     spark: SparkSession,
     result_folder: str,
@@ -48,19 +64,25 @@ def stream_verdict_counts(
     checkpoint: str,
     available_now: bool = False,
     interval: str = "1 second",
+    keep_epochs: int = 100,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep ``(crystals, junk)`` over a result folder current as batches are appended to it.
 
     The running counts are the streaming state (one row, so no watermark is
-    needed); every trigger emits the complete result, committed to
-    ``counts_folder`` under its epoch id.
+    needed); every trigger with new rows emits the complete result, committed
+    to ``counts_folder`` under its epoch id. Only the last ``keep_epochs``
+    epochs written by this query are kept, so a one-second trigger does not
+    pile up small folders.
     """
-    rows = spark.readStream.schema(VERDICT_SCHEMA).option("basePath", result_folder).parquet(result_folder)
-    counts = verdict_counts(rows)
+    reader = spark.readStream.schema(VERDICT_SCHEMA).option("basePath", result_folder)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    counts = verdict_counts(reader.parquet(result_folder))
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_commit_epochs(counts_folder))
+        .foreachBatch(_commit_counts(counts_folder, max(1, int(keep_epochs))))
     )
     return _start(writer, available_now, interval)
 

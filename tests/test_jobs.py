@@ -125,3 +125,14 @@ def test_pipeline_scoring_as_columns_equals_mllib(spark, workdir):
     by_mllib = {r.path: r.prediction == 1.0 for r in model.transform(decoded).collect()}
     assert by_columns.pop("s3a://bucket/train-jpg/Clear/bad.jpeg") is None
     assert by_columns == by_mllib
+
+
+def test_counts_folder_keeps_recent_epochs(spark, workdir):
+    results, counts, ckpt = (os.path.join(workdir, n) for n in ("results", "counts", "ckpt"))
+    v = spark.createDataFrame([("a", True)], "id string, crystal boolean").coalesce(1)
+    for k in range(3):
+        append_batch(v, results, str(k))
+    S.stream_verdict_counts(spark, results, counts, ckpt, available_now=True, keep_epochs=1,
+                            max_files_per_trigger=1).awaitTermination()
+    assert S.latest_counts(spark, counts).collect()[0].asDict() == {"crystals": 3, "junk": 0}
+    assert len([d for d in os.listdir(counts) if d.startswith("batch=")]) == 1
