@@ -166,10 +166,18 @@ def variant_array(a: np.ndarray, k: int) -> np.ndarray:
     return rotate_array(a, 90 * (k // 2))
 
 
+_WEIGHTS: dict[int, np.ndarray] = {}
+
+
 def pixel_checksum(a: np.ndarray) -> int:
     """Sum of v * (offset + 1) over the row-major B, G, R bytes; tells flips apart."""
-    flat = np.ascontiguousarray(a).reshape(-1).astype(np.int64)
-    return int(np.dot(flat, np.arange(1, flat.size + 1, dtype=np.int64)))
+    flat = np.ascontiguousarray(a).reshape(-1)
+    w = _WEIGHTS.get(flat.size)
+    if w is None:
+        w = np.arange(1, flat.size + 1, dtype=np.int64)
+        if len(_WEIGHTS) < 1024:
+            _WEIGHTS[flat.size] = w
+    return int(np.dot(flat.astype(np.int64), w))
 
 
 def channel_means(a: np.ndarray) -> tuple[float, float, float, float]:
@@ -329,17 +337,23 @@ def map_images(
 # --------------------------------------------------------------------------- operators
 
 
-def normalize_channels(df: DataFrame, image_col: str = "image", with_checksum: bool = False) -> DataFrame:
-    """Three channels in true colour for every decodable image."""
+def normalize_channels(df: DataFrame, image_col: str = "image", with_checksum: bool = False,
+                       keep_image: bool = True) -> DataFrame:
+    """Three channels in true colour for every decodable image.
+
+    ``keep_image=False`` returns only the other columns and the checksum, so
+    no pixels travel back from Python.
+    """
 
     def fn(a):
         yield a, ({"checksum": pixel_checksum(a)} if with_checksum else {})
 
     extras = [("checksum", "bigint")] if with_checksum else []
-    return map_images(df, fn, extras, image_col)
+    return map_images(df, fn, extras, image_col, keep_image=keep_image)
 
 
-def mirror_images(df: DataFrame, image_col: str = "image", with_checksum: bool = False) -> DataFrame:
+def mirror_images(df: DataFrame, image_col: str = "image", with_checksum: bool = False,
+                  keep_image: bool = True) -> DataFrame:
     """Left-right flip of every decodable image."""
 
     def fn(a):
@@ -347,12 +361,12 @@ def mirror_images(df: DataFrame, image_col: str = "image", with_checksum: bool =
         yield m, ({"checksum": pixel_checksum(m)} if with_checksum else {})
 
     extras = [("checksum", "bigint")] if with_checksum else []
-    return map_images(df, fn, extras, image_col)
+    return map_images(df, fn, extras, image_col, keep_image=keep_image)
 
 
 def rotate_images(
     df: DataFrame, degrees: Sequence[int] = (0, 90, 180, 270), image_col: str = "image", with_checksum: bool = False,
-    expand: bool = False,
+    expand: bool = False, keep_image: bool = True,
 ) -> DataFrame:
     """One row per (image, angle): counter-clockwise rotation on the original canvas (or an expanded one)."""
 
@@ -365,11 +379,12 @@ def rotate_images(
             yield r, vals
 
     extras = [("degrees", "int")] + ([("checksum", "bigint")] if with_checksum else [])
-    return map_images(df, fn, extras, image_col)
+    return map_images(df, fn, extras, image_col, keep_image=keep_image)
 
 
 def augment_images(
-    df: DataFrame, variants: Sequence[int] = range(8), image_col: str = "image", with_checksum: bool = False
+    df: DataFrame, variants: Sequence[int] = range(8), image_col: str = "image", with_checksum: bool = False,
+    keep_image: bool = True,
 ) -> DataFrame:
     """All eight mirrored and rotated variants of every decodable image, in one pass."""
 
@@ -382,7 +397,7 @@ def augment_images(
             yield v, vals
 
     extras = [("variant", "int")] + ([("checksum", "bigint")] if with_checksum else [])
-    return map_images(df, fn, extras, image_col)
+    return map_images(df, fn, extras, image_col, keep_image=keep_image)
 
 
 def image_channel_means(df: DataFrame, image_col: str = "image", keep_image: bool = False) -> DataFrame:

@@ -22,34 +22,35 @@ def _decoded(spark: SparkSession, tables_dir: str, drop_invalid: bool = True) ->
     return I.decode_images(files, drop_invalid=drop_invalid).drop("content")
 
 
-def _dims(df: DataFrame) -> DataFrame:
-    return df.select(
-        "*", F.col("image.width").alias("width"), F.col("image.height").alias("height")
+def _with_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded images with their width and height as plain columns (canvases never grow)."""
+    return _decoded(spark, tables_dir).select(
+        "path", "image", F.col("image.width").alias("width"), F.col("image.height").alias("height")
     )
 
 
 def normalize_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-channel true-colour images with a position-weighted pixel checksum."""
-    out = I.normalize_channels(_decoded(spark, tables_dir).select("path", "image"), with_checksum=True)
-    return _dims(out).select("path", "width", "height", "checksum")
+    out = I.normalize_channels(_with_dims(spark, tables_dir), with_checksum=True, keep_image=False)
+    return out.select("path", "width", "height", "checksum")
 
 
 def mirror_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Left-right mirrored images with their pixel checksum."""
-    out = I.mirror_images(_decoded(spark, tables_dir).select("path", "image"), with_checksum=True)
-    return _dims(out).select("path", "width", "height", "checksum")
+    out = I.mirror_images(_with_dims(spark, tables_dir), with_checksum=True, keep_image=False)
+    return out.select("path", "width", "height", "checksum")
 
 
 def rotate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each image rotated by 0, 90, 180 and 270 degrees, with pixel checksums."""
-    out = I.rotate_images(_decoded(spark, tables_dir).select("path", "image"), with_checksum=True)
-    return _dims(out).select("path", "degrees", "width", "height", "checksum")
+    out = I.rotate_images(_with_dims(spark, tables_dir), with_checksum=True, keep_image=False)
+    return out.select("path", "degrees", "width", "height", "checksum")
 
 
 def augment_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All eight variants of each image, with pixel checksums."""
-    out = I.augment_images(_decoded(spark, tables_dir).select("path", "image"), with_checksum=True)
-    return _dims(out).select("path", "variant", "width", "height", "checksum")
+    out = I.augment_images(_with_dims(spark, tables_dir), with_checksum=True, keep_image=False)
+    return out.select("path", "variant", "width", "height", "checksum")
 
 
 def encode_images(spark: SparkSession, tables_dir: str, fmt: str = "jpeg", quality: int = 75) -> DataFrame:
@@ -57,8 +58,9 @@ def encode_images(spark: SparkSession, tables_dir: str, fmt: str = "jpeg", quali
     norm = I.normalize_channels(_decoded(spark, tables_dir).select("path", "image"))
     enc = I.encode_images(norm, fmt=fmt, quality=quality).select("path", "encoded")
     again = I.decode_images(enc, content_col="encoded", drop_invalid=True).select("path", "image")
-    means = I.image_channel_means(again, keep_image=True)
-    return _dims(means).select("path", "width", "height", "mean_b", "mean_g", "mean_r")
+    dims = again.select("path", "image", F.col("image.width").alias("width"), F.col("image.height").alias("height"))
+    means = I.image_channel_means(dims)
+    return means.select("path", "width", "height", "mean_b", "mean_g", "mean_r")
 
 
 def image_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
