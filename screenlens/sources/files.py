@@ -90,6 +90,9 @@ def scan_binary_files(spark: SparkSession, glob: str, alias: tuple[str, str] | N
     """
     reader, directories = binary_file_reader(spark.read.format("binaryFile"), glob)
     df = reader.load(directories)
+    if split_glob(glob)[1] is not None and len(df._jdf.inputFiles()) == 0:
+        # The directories matched but no file name did: the glob matches nothing.
+        raise FileNotFoundError(f"no file matches {glob}")
     path = normalize_file_uri(F.col("path"))
     if alias:
         listed, canonical = alias

@@ -95,3 +95,12 @@ def test_md5_of_written_bytes(spark, workdir):
     import hashlib
 
     assert got == hashlib.md5(b"one").hexdigest()
+
+
+def test_glob_matching_nothing_is_an_error(spark, workdir):
+    df = spark.createDataFrame(ROWS[:1], "path string, content binary")
+    write_files(df, rebase_to=("s3a://", workdir))
+    with pytest.raises(Exception):
+        scan_binary_files(spark, f"{workdir}/*/*/*/*.png")
+    with pytest.raises(Exception):
+        scan_binary_files(spark, f"{workdir}/nothing-here/*/*/*.jpeg")
