@@ -136,3 +136,36 @@ def test_counts_folder_keeps_recent_epochs(spark, workdir):
                             max_files_per_trigger=1).awaitTermination()
     assert S.latest_counts(spark, counts).collect()[0].asDict() == {"crystals": 3, "junk": 0}
     assert len([d for d in os.listdir(counts) if d.startswith("batch=")]) == 1
+
+
+def test_sync_copies_only_what_differs_and_deletes_nothing(spark, workdir):
+    import time
+
+    from screenlens.plans.jobs import sync_to_store
+    from screenlens.sources.files import scan_binary_files
+
+    src, mirror = os.path.join(workdir, "src"), os.path.join(workdir, "mirror")
+    # Made-up files: a new one, a resized one, an unchanged one, and one that only the mirror has.
+    files = {"b/train-jpg/Clear/new.jpeg": b"new", "b/train-jpg/Clear/resized.jpeg": b"longer now",
+             "b/train-jpg/Clear/same.jpeg": b"same"}
+    for rel, data in files.items():
+        os.makedirs(os.path.dirname(os.path.join(src, rel)), exist_ok=True)
+        with open(os.path.join(src, rel), "wb") as fh:
+            fh.write(data)
+    time.sleep(1.1)
+    for rel, data in {"train-jpg/Clear/resized.jpeg": b"short", "train-jpg/Clear/same.jpeg": b"same",
+                      "train-jpg/Other/only-here.jpeg": b"keep"}.items():
+        os.makedirs(os.path.dirname(os.path.join(mirror, rel)), exist_ok=True)
+        with open(os.path.join(mirror, rel), "wb") as fh:
+            fh.write(data)
+
+    def run():
+        sources = scan_binary_files(spark, f"{src}/*/*-jpg/*/*.jpeg", (src, "s3a://"))
+        listing = scan_binary_files(spark, f"{mirror}/*-jpg/*/*.jpeg", (mirror, "s3a://mirror/"))
+        return {(r.rel_path, r.reason) for r in sync_to_store(sources, listing, mirror, ("s3a://", src + "/")).collect()}
+
+    assert run() == {("train-jpg/Clear/new.jpeg", "missing"), ("train-jpg/Clear/resized.jpeg", "size")}
+    assert run() == set()
+    with open(os.path.join(mirror, "train-jpg/Clear/resized.jpeg"), "rb") as fh:
+        assert fh.read() == b"longer now"
+    assert os.path.exists(os.path.join(mirror, "train-jpg/Other/only-here.jpeg"))
