@@ -8,7 +8,6 @@ and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from screenlens.operators import replies as R
 from screenlens.operators import tree as TR
@@ -215,4 +214,7 @@ def sync_plan_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "annotations")]
+__all__ = sorted(
+    n for n, v in list(globals().items())
+    if not n.startswith("_") and callable(v) and getattr(v, "__module__", None) == __name__
+)
