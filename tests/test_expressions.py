@@ -64,6 +64,7 @@ def test_exported_verdict_is_never_null(spark):
 
 
 def test_data_uri_parsing(spark):
+    # Made-up uploads for the test, malformed payloads included on purpose.
     rows = [("data:image/png;base64,/9j/",), ("data:image/png;base64,!!!",), ("/9j/",), (None,),
             ("data:x;base64,QUJD",), ("data:x;base64,QUI=",), ("data:x;base64,QQ==",), ("data:x;base64,QQ=",),
             ("data:x;base64,",), ("data:x;base64,Q===",)]

@@ -12,6 +12,7 @@ from screenlens.sources.archives import extract_archives
 from screenlens.sources.files import read_files, scan_binary_files, write_files
 from screenlens.sources.results import append_batch, read_results
 
+# Made-up files for the tests: a name with a space, a hidden name, an empty file, a name with an inner dot.
 ROWS = [
     ("s3a://b.bak/train-jpg/Clear/a b.jpeg", bytearray(b"one")),
     ("s3a://b.bak/train-jpg/Clear/_hidden.jpeg", bytearray(b"two")),
@@ -83,7 +84,7 @@ def test_tar_members_are_read_by_range(spark, workdir):
     cut = os.path.join(workdir, "cut", "test-jpg-tfrecords.tar")
     os.makedirs(os.path.dirname(cut))
     with open(cut, "wb") as fh:
-        fh.write(data[:1200])
+        fh.write(data[:1200])  # cut short on purpose: the archive ends inside a member
     with pytest.raises(Exception, match="test-jpg-tfrecords.tar"):
         extract_archives(spark, f"{workdir}/cut/*.tar").collect()
 

@@ -94,6 +94,7 @@ def test_png_round_trip_and_jpeg_keeps_colour(spark):
 
 
 def test_text_is_not_an_image(spark):
+    # Made-up text stored where an image is expected.
     df = spark.createDataFrame([("t", bytearray(b"salt experiment notes"))], "path string, content binary")
     img = I.decode_images(df).collect()[0].image
     assert (img.height, img.width, img.nChannels) == (-1, -1, -1)

@@ -28,6 +28,7 @@ def test_parse_features_in_any_order():
 
 
 def test_broken_frames_stop_reading():
+    # Made-up records, cut short and with a corrupted checksum on purpose for the test.
     good = frame(build_example({"image_id": b"1"}))
     cut = frame(build_example({"image_id": b"2"}))[:-3]
     payloads, stop = read_frames(good + cut)
@@ -39,6 +40,7 @@ def test_broken_frames_stop_reading():
 
 
 def test_extract_and_integrity(spark):
+    # Made-up shards for the test; shard b is cut off inside its second record on purpose.
     r1 = frame(build_example({"image_id": b"7", "label_text": b"Crystals", "image_bytes": b"abc"}))
     r2 = frame(build_example({"image_id": b"8", "image_bytes": b"de"}))  # made-up record without a label
     whole = r1 + r2
