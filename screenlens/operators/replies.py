@@ -78,3 +78,23 @@ def reply_rank_matrix(df: DataFrame) -> DataFrame:
         .groupBy("first_class", "second_class")
         .agg(F.count(F.lit(1)).alias("n_ids"))
     )
+
+
+def model_verdict_disagreements(replies: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Images whose settled stored verdict differs from the model's top-class verdict.
+
+    Stored verdicts are settled per id first (conflicting or all-NULL ids have
+    no settled verdict and are left out), so the join sees one row per id on
+    each side whatever the number of reruns.
+    """
+    from screenlens.operators.verdicts import settle_verdicts
+
+    model = distinct_replies(replies).select("id", top_class_verdict("classes").alias("model_crystal")).where(
+        F.col("model_crystal").isNotNull()
+    )
+    stored = settle_verdicts(verdicts).where(F.col("crystal").isNotNull()).select(
+        "id", F.col("crystal").alias("stored_crystal"), "n_rows"
+    )
+    return model.join(stored, "id").where(F.col("model_crystal") != F.col("stored_crystal")).select(
+        "id", "stored_crystal", "model_crystal", "n_rows"
+    )

@@ -166,6 +166,11 @@ def reply_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.reply_rank_matrix(_t(spark, tables_dir, "model_replies"))
 
 
+def model_verdict_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review queue: ids whose settled stored verdict contradicts the model's top class."""
+    return R.model_verdict_disagreements(_t(spark, tables_dir, "model_replies"), _t(spark, tables_dir, "verdicts"))
+
+
 # ----------------------------------------------------------------- uploads
 
 
