@@ -169,3 +169,13 @@ def test_sync_copies_only_what_differs_and_deletes_nothing(spark, workdir):
     with open(os.path.join(mirror, "train-jpg/Clear/resized.jpeg"), "rb") as fh:
         assert fh.read() == b"longer now"
     assert os.path.exists(os.path.join(mirror, "train-jpg/Other/only-here.jpeg"))
+
+
+def test_backbone_by_module_path(spark):
+    from screenlens.models.featurizer import featurize_images
+
+    rows = [("p", ("p", 1, 2, 3, 16, bytes([0, 51, 102, 255, 51, 102])))]
+    df = spark.createDataFrame(rows, "path string, image struct<origin:string,height:int,width:int,nChannels:int,mode:int,data:binary>")
+    by_name = featurize_images(df, "channel_means").collect()[0].features
+    by_path = featurize_images(df, "screenlens.models.featurizer:channel_means_backbone").collect()[0].features
+    assert by_name == by_path == [0.5, 0.2, 0.4]
