@@ -54,7 +54,7 @@ def test_ranking_model_ties_and_batches(spark, workdir):
     rows = [(f"p{i}", (f"p{i}", 2, 2, 3, 16, bytes([i] * 12))) for i in range(7)]
     df = spark.createDataFrame(rows, "path string, image struct<origin:string,height:int,width:int,nChannels:int,mode:int,data:binary>")
     a = {r.path: r.classes for r in rank_images(df, path, batch_size=1).collect()}
-    b = {r.path: r.classes for r in rank_images(df.repartition(3), path, batch_size=5).collect()}
+    b = {r.path: r.classes for r in rank_images(df.repartition(16), path, batch_size=5).collect()}  # empty partitions too
     assert a == b and len(a) == 7
 
 
