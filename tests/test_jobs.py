@@ -179,3 +179,20 @@ def test_backbone_by_module_path(spark):
     by_name = featurize_images(df, "channel_means").collect()[0].features
     by_path = featurize_images(df, "screenlens.models.featurizer:channel_means_backbone").collect()[0].features
     assert by_name == by_path == [0.5, 0.2, 0.4]
+
+
+def test_model_classification_quarantines_undecodable_files(spark, workdir):
+    tree, results, quarantine = (os.path.join(workdir, n) for n in ("tree", "results", "quarantine"))
+    png_tree(spark, tree)
+    # Made-up text stored under an image name.
+    bad = spark.createDataFrame([("s3a://bucket/test-jpg/Clear/notes.jpeg", bytearray(b"plate notes"))],
+                                "path string, content binary")
+    write_files(bad, rebase_to=("s3a://", tree))
+    model = PooledLinearModel(["Clear", "Crystals"], [[0, 0, 0, 0], [0, 0, 0, 1]], [100, 0]).save(
+        os.path.join(workdir, "m.json"))
+    run = C.classification_job(spark, results, f"{tree}/*/*-jpg/*/*.jpeg", C.RankingClassifier(model, 4),
+                               quarantine_folder=quarantine, alias=(tree, "s3a://"))
+    ids = [r.id for r in C.run_results(spark, results, run).collect()]
+    assert sorted(ids) == sorted(PATHS)
+    q = read_results(spark, quarantine, columns=("path", "length")).collect()
+    assert [(r.path, r.length) for r in q] == [("s3a://bucket/test-jpg/Clear/notes.jpeg", 11)]
