@@ -196,3 +196,19 @@ def test_model_classification_quarantines_undecodable_files(spark, workdir):
     assert sorted(ids) == sorted(PATHS)
     q = read_results(spark, quarantine, columns=("path", "length")).collect()
     assert [(r.path, r.length) for r in q] == [("s3a://bucket/test-jpg/Clear/notes.jpeg", 11)]
+
+
+def test_augmentation_rerun_keeps_eight_files_per_image(spark, workdir):
+    from screenlens.plans.jobs import augmentation_job
+
+    tree, out, quarantine = (os.path.join(workdir, n) for n in ("tree", "out", "quarantine"))
+    png_tree(spark, tree)
+    for _ in range(2):
+        listing = augmentation_job(spark, out, f"{tree}/*/*/*/*.jpeg", quarantine_folder=quarantine,
+                                   alias=(tree, "s3a://"), splits=("train",)).collect()
+    written = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs]
+    train = [p for p in PATHS if "/train-jpg/" in p]
+    assert len(written) == len(listing) == 8 * len(train)
+    assert all(open(p, "rb").read(3) == b"\xff\xd8\xff" for p in written)
+    assert {os.path.relpath(p, out) for p in written} == {
+        p[len("s3a://"):-len(".jpeg")] + f"-{k}.jpeg" for p in train for k in range(8)}
