@@ -338,18 +338,19 @@ def map_images(
 
 
 def normalize_channels(df: DataFrame, image_col: str = "image", with_checksum: bool = False,
-                       keep_image: bool = True) -> DataFrame:
+                       keep_image: bool = True, keep_invalid: bool = False) -> DataFrame:
     """Three channels in true colour for every decodable image.
 
     ``keep_image=False`` returns only the other columns and the checksum, so
-    no pixels travel back from Python.
+    no pixels travel back from Python. ``keep_invalid`` keeps undecodable
+    rows with a NULL image.
     """
 
     def fn(a):
         yield a, ({"checksum": pixel_checksum(a)} if with_checksum else {})
 
     extras = [("checksum", "bigint")] if with_checksum else []
-    return map_images(df, fn, extras, image_col, keep_image=keep_image)
+    return map_images(df, fn, extras, image_col, keep_image=keep_image, keep_invalid=keep_invalid)
 
 
 def mirror_images(df: DataFrame, image_col: str = "image", with_checksum: bool = False,
