@@ -92,14 +92,28 @@ def load_model(path: str):
 
 
 def ship_model(spark, model_path: str) -> str:
-    """Ship a model file to every executor once; returns the name to resolve with ``SparkFiles``."""
+    """Ship a model file to every executor once; returns the name to resolve with ``SparkFiles``.
+
+    Files are shipped under a name that carries a digest of their content, so
+    two different models with the same file name never clash and the same
+    model is shipped only once per application.
+    """
+    import hashlib
+    import shutil
+    import tempfile
+
+    with open(model_path, "rb") as fh:
+        digest = hashlib.sha256(fh.read()).hexdigest()[:16]
+    name = f"{digest}-{os.path.basename(model_path)}"
     sc = spark.sparkContext
     shipped = getattr(sc, "_screenlens_models", set())
-    if model_path not in shipped:
-        sc.addFile(model_path)
-        shipped.add(model_path)
+    if name not in shipped:
+        staged = os.path.join(tempfile.mkdtemp(prefix="screenlens-model-"), name)
+        shutil.copyfile(model_path, staged)
+        sc.addFile(staged)
+        shipped.add(name)
         sc._screenlens_models = shipped
-    return os.path.basename(model_path)
+    return name
 
 
 def rank_images(
