@@ -57,6 +57,9 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if d:
+            # Set after the context started: make checkpoint() use it too.
+            d = ensure_checkpoint_dir(spark, d)
     if not d:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
