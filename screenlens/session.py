@@ -58,7 +58,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
         if d:
-            # Set after the context started: make checkpoint() use it too.
+            # The context has no checkpoint folder yet: give it the configured one.
             d = ensure_checkpoint_dir(spark, d)
     if not d:
         if not spark.sparkContext.master.startswith("local"):
