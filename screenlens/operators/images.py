@@ -385,7 +385,7 @@ def rotate_images(
 
 def augment_images(
     df: DataFrame, variants: Sequence[int] = range(8), image_col: str = "image", with_checksum: bool = False,
-    keep_image: bool = True,
+    keep_image: bool = True, keep_invalid: bool = False,
 ) -> DataFrame:
     """All eight mirrored and rotated variants of every decodable image, in one pass."""
 
@@ -398,7 +398,7 @@ def augment_images(
             yield v, vals
 
     extras = [("variant", "int")] + ([("checksum", "bigint")] if with_checksum else [])
-    return map_images(df, fn, extras, image_col, keep_image=keep_image)
+    return map_images(df, fn, extras, image_col, keep_image=keep_image, keep_invalid=keep_invalid)
 
 
 def image_channel_means(df: DataFrame, image_col: str = "image", keep_image: bool = False) -> DataFrame:

@@ -187,19 +187,48 @@ class FileTreeWriter(DataSourceArrowWriter):
         self.content_col = options.get("content_col", "content")
         self.from_prefix = options.get("rebase_from")
         self.to_prefix = options.get("rebase_to")
+        self.reject_dir = options.get("reject_dir")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> FilesWritten:
         client = _Client()
         n = 0
+        rejects: list[str] = []
+        reject_lengths: list = []
         for batch in iterator:
             paths = batch.column(self.path_col).to_pylist()
             contents = batch.column(self.content_col)
+            has_rejects = self.reject_dir and "reject" in batch.schema.names
+            reject = batch.column("reject").to_pylist() if has_rejects else None
+            reject_len = batch.column("reject_length").to_pylist() if has_rejects else None
             for i, p in enumerate(paths):
+                if p is None:
+                    if reject is not None and reject[i] is not None:
+                        rejects.append(reject[i])
+                        reject_lengths.append(reject_len[i])
+                    continue
                 data = contents[i].as_py()
                 client.write(map_root(p, self.from_prefix, self.to_prefix), data if data is not None else b"")
                 n += 1
+        if rejects:
+            self._write_rejects(rejects, reject_lengths)
         return FilesWritten(n)
 
+    def _write_rejects(self, paths: list[str], lengths: list) -> None:
+        """This task's rejected rows as one Parquet file, named by partition so a retry replaces it."""
+        import pyarrow.parquet as pq
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        part = f"part-{ctx.partitionId():05d}" if ctx is not None else f"part-{uuid.uuid4().hex}"
+        table = pa.table({"path": pa.array(paths, pa.string()), "length": pa.array(lengths, pa.int64())})
+        local = _local_path(self.reject_dir.rstrip("/") + f"/{part}.parquet")
+        if local is None:
+            raise ValueError("rejected rows need a local or mounted reject folder")
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        tmp = os.path.join(os.path.dirname(local), f".{part}.tmp-{uuid.uuid4().hex}")
+        pq.write_table(table, tmp)
+        os.replace(tmp, local)
+
 
 class FileTreeSource(DataSource):
     """Write-only data source: each ``(path, content)`` row becomes the file at ``path``."""
@@ -225,20 +254,27 @@ def write_files(
     path_col: str = "path",
     content_col: str = "content",
     rebase_to: tuple[str, str] | None = None,
+    reject_dir: str | None = None,
 ) -> None:
     """Write each row's bytes to its own file at its path, overwriting atomically.
 
     ``rebase_to=(prefix, root)`` writes paths that start with ``prefix`` under
     ``root`` instead (``("s3a://", "/mnt/copy/")`` puts ``s3a://b/k`` at
-    ``/mnt/copy/b/k``).
+    ``/mnt/copy/b/k``). With ``reject_dir``, rows whose path is NULL and whose
+    ``reject`` column names a source are written there as Parquet rows
+    ``(path, length)`` (from ``reject`` and ``reject_length``), so one pass
+    both writes the good outputs and lists what could not be written.
     """
     _register(df.sparkSession)
-    w = df.select(F.col(path_col).alias("path"), F.col(content_col).alias("content")).write.format(
-        FileTreeSource.name()
-    )
+    cols = [F.col(path_col).alias("path"), F.col(content_col).alias("content")]
+    if reject_dir:
+        cols += [F.col("reject"), F.col("reject_length").cast("bigint")]
+    w = df.select(*cols).write.format(FileTreeSource.name())
     if rebase_to:
         prefix, root = rebase_to
         w = w.option("rebase_from", prefix).option("rebase_to", root.rstrip("/") + "/")
+    if reject_dir:
+        w = w.option("reject_dir", reject_dir)
     w.mode("append").save()
 
 

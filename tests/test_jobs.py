@@ -203,6 +203,10 @@ def test_augmentation_rerun_keeps_eight_files_per_image(spark, workdir):
 
     tree, out, quarantine = (os.path.join(workdir, n) for n in ("tree", "out", "quarantine"))
     png_tree(spark, tree)
+    # Made-up text stored under an image name, to be quarantined.
+    bad = spark.createDataFrame([("s3a://bucket/train-jpg/Other/notes.jpeg", bytearray(b"plate notes"))],
+                                "path string, content binary")
+    write_files(bad, rebase_to=("s3a://", tree))
     for _ in range(2):
         listing = augmentation_job(spark, out, f"{tree}/*/*/*/*.jpeg", quarantine_folder=quarantine,
                                    alias=(tree, "s3a://"), splits=("train",)).collect()
@@ -212,3 +216,5 @@ def test_augmentation_rerun_keeps_eight_files_per_image(spark, workdir):
     assert all(open(p, "rb").read(3) == b"\xff\xd8\xff" for p in written)
     assert {os.path.relpath(p, out) for p in written} == {
         p[len("s3a://"):-len(".jpeg")] + f"-{k}.jpeg" for p in train for k in range(8)}
+    q = read_results(spark, quarantine, columns=("path", "length")).collect()
+    assert [(r.path, r.length) for r in q] == [("s3a://bucket/train-jpg/Other/notes.jpeg", 11)]
