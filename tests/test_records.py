@@ -71,3 +71,27 @@ def test_jvm_framing_equals_python_framing(spark, data_root):
     table = pd.read_parquet(os.path.join(data_root, "sf0.01", "record_shards.parquet"))
     for a, m, c in zip(table.archive, table.member, table.content):
         assert got[(a, m)] == read_frames(c)
+
+
+def test_ingest_writes_labelled_records_and_quarantines_the_rest(spark, workdir):
+    import os
+
+    from screenlens.plans.ingest import ingest_records
+    from screenlens.sources.results import read_results
+
+    # Made-up shards; the second copy of shard a is a duplicate row, shard b is cut off on purpose.
+    r1 = frame(build_example({"image_id": b"7", "label_text": b"Crystals", "image_bytes": b"abc"}))
+    r2 = frame(build_example({"image_id": b"8", "image_bytes": b"de"}))
+    rows = [("train-jpg-tfrecords.tar", "train-jpg/a.tfrecord", bytearray(r1 + r2)),
+            ("train-jpg-tfrecords.tar", "train-jpg/a.tfrecord", bytearray(r1 + r2)),
+            ("test-jpg-tfrecords.tar", "test-jpg/b.tfrecord", bytearray(r1 + r2[:5]))]
+    shards = spark.createDataFrame(rows, "archive string, member string, content binary")
+    out, q = os.path.join(workdir, "tree"), os.path.join(workdir, "quarantine")
+    listing = sorted((r.member, r.path, r.length) for r in ingest_records(shards, out, q).collect())
+    assert listing == [("test-jpg/b.tfrecord", "test-jpg/Crystals/7.jpeg", 3),
+                       ("train-jpg/a.tfrecord", "train-jpg/Crystals/7.jpeg", 3)]
+    with open(os.path.join(out, "train-jpg/Crystals/7.jpeg"), "rb") as fh:
+        assert fh.read() == b"abc"
+    quarantined = sorted((r.member, r.record_index, r.reason) for r in read_results(
+        spark, q, columns=("member", "record_index", "reason")).collect())
+    assert quarantined == [("test-jpg/b.tfrecord", -1, "broken_tail"), ("train-jpg/a.tfrecord", 1, "unlabelled")]
