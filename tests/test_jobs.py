@@ -218,3 +218,15 @@ def test_augmentation_rerun_keeps_eight_files_per_image(spark, workdir):
         p[len("s3a://"):-len(".jpeg")] + f"-{k}.jpeg" for p in train for k in range(8)}
     q = read_results(spark, quarantine, columns=("path", "length")).collect()
     assert [(r.path, r.length) for r in q] == [("s3a://bucket/train-jpg/Other/notes.jpeg", 11)]
+
+
+def test_command_line_classify_and_report(spark, workdir, data_root, capsys):
+    from screenlens.__main__ import main
+
+    tree, results = os.path.join(workdir, "tree"), os.path.join(workdir, "results")
+    png_tree(spark, tree)
+    assert main(["classify", "--glob", f"{tree}/*/*-jpg/*/*.jpeg", "--results", results]) == 0
+    assert f"{len(PATHS)} verdicts" in capsys.readouterr().out
+    out = os.path.join(workdir, "report")
+    assert main(["report", "verdict_counts", "--tables", os.path.join(data_root, "sf0.01"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 1
