@@ -42,3 +42,16 @@ def test_path_classifier_reads_no_bytes(spark, workdir):
     plan = plan_text(counted)
     assert "struct<path:string>" in plan and "content" not in plan
     assert counted.collect()[0].crystals == 0
+
+
+def test_hot_id_is_combined_before_the_shuffle(spark):
+    from screenlens.operators.verdicts import settle_verdicts
+
+    # Made-up verdicts where one id holds a third of the rows.
+    rows = [("hot", i % 2 == 0) for i in range(300)] + [(f"id{i}", True) for i in range(600)]
+    df = spark.createDataFrame(rows, "id string, crystal boolean").repartition(8)
+    settled = settle_verdicts(df)
+    plan = plan_text(settled)
+    assert "partial_count" in plan and plan.index("partial_count") > plan.index("Exchange hashpartitioning(id")
+    hot = settled.where("id = 'hot'").collect()[0]
+    assert (hot.n_rows, hot.n_true, hot.n_false, hot.crystal) == (300, 150, 150, None)
