@@ -102,6 +102,12 @@ def test_stream_new_files_once_each(spark, workdir):
                                 available_now=True, max_files_per_trigger=7).awaitTermination()
     extra = enc.limit(2).withColumn("path", F.regexp_replace("path", r"\.jpeg$", "-late.jpeg"))
     write_files(extra, rebase_to=("s3a://", tree))
+    # Late files whose modification time lies years before the files already seen.
+    old = 1577836800  # 2020-01-01
+    for d, _, names in os.walk(tree):
+        for n in names:
+            if n.endswith("-late.jpeg"):
+                os.utime(os.path.join(d, n), (old, old))
     S.stream_classify_new_files(spark, results, ckpt, f"{tree}/*/*-jpg/*/*.jpeg", (tree, "s3a://"),
                                 available_now=True).awaitTermination()
     ids = [r.id for r in read_results(spark, results).collect()]
