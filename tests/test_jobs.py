@@ -236,3 +236,28 @@ def test_command_line_classify_and_report(spark, workdir, data_root, capsys):
     out = os.path.join(workdir, "report")
     assert main(["report", "verdict_counts", "--tables", os.path.join(data_root, "sf0.01"), "--output", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_end_to_end_pipeline_fit_and_scoring(spark, workdir):
+    from screenlens.models.classifier import fit_classifier, score_with_model
+    from screenlens.plans.model_jobs import labelled_images
+    from screenlens.sources.files import scan_images
+
+    tree = os.path.join(workdir, "tree")
+    png_tree(spark, tree)
+    imgs = labelled_images(scan_images(spark, f"{tree}/*/*/*/*.jpeg", alias=(tree, "s3a://")))
+    model = fit_classifier(imgs.where("split = 'train'"))
+    scored = score_with_model(imgs.where("split = 'test'"), model).collect()
+    assert len(scored) == 12
+    assert all((r.prediction == 1.0) == (r.probability > 0.5) for r in scored)
+    assert all(r.prediction == float(r.label) for r in scored)
+
+
+def test_splits_as_one_scan_or_a_union(spark):
+    from screenlens.operators.tree import assemble_splits, train_test, union_labelled
+
+    df = spark.createDataFrame([(p,) for p in PATHS] + [("s3a://bucket/train-jpg/Unknown/x.jpeg",)], "path string")
+    train, test = train_test(df)
+    assert train.count() + test.count() == len(PATHS)
+    both = union_labelled([train, test])
+    assert sorted(r.path for r in both.collect()) == sorted(r.path for r in assemble_splits(df).collect())
