@@ -151,8 +151,9 @@ def duplicate_image_contents(df: DataFrame) -> DataFrame:
     rows = df.where(F.col("length") > 0).select(
         content_key().alias("key"), F.md5("content").alias("content_md5"), folder("path").alias("folder")
     )
-    grouped = rows.groupBy("key").agg(
-        F.any_value("content_md5").alias("content_md5"),
+    # Both digests are keys (each is a function of the bytes), so the
+    # aggregation stays a hash aggregation with no per-group string buffer.
+    grouped = rows.groupBy("key", "content_md5").agg(
         F.count(F.lit(1)).alias("n_paths"),
         F.array_sort(F.collect_set("folder")).alias("folders"),
     )
@@ -175,15 +176,12 @@ def train_test_leakage(df: DataFrame) -> DataFrame:
     rows = cut_lineage(df.where((F.col("length") > 0) & split_folder("path").isin(list(SPLIT_FOLDERS))).select(
         "path", split_folder("path").alias("sf"), content_key().alias("key"), F.md5("content").alias("content_md5")
     ))
-    counts = rows.groupBy("key").agg(
+    counts = rows.groupBy("key", "content_md5").agg(
         count_where(F.col("sf") == "train-jpg").alias("n_train"),
         count_where(F.col("sf") == "test-jpg").alias("n_test"),
     ).where((F.col("n_train") > 0) & (F.col("n_test") > 0))
     leaking = rows.join(counts.select("key"), "key", "left_semi")
-    paths = leaking.groupBy("key").agg(
-        F.any_value("content_md5").alias("content_md5"),
-        F.array_sort(F.collect_list("path")).alias("paths"),
-    )
+    paths = leaking.groupBy("key").agg(F.array_sort(F.collect_list("path")).alias("paths"))
     return counts.join(paths, "key").select("content_md5", "n_train", "n_test", "paths")
 
 

@@ -61,14 +61,14 @@ def repeat_uploads(df: DataFrame) -> DataFrame:
     d = decode_uploads(df).where(F.col("bytes").isNotNull()).select(
         F.sha2("bytes", 256).alias("key"), F.md5("bytes").alias("bytes_md5"), "filename", "last_modified"
     )
-    per_name = d.groupBy("key", "filename").agg(
-        F.any_value("bytes_md5").alias("bytes_md5"),
+    # Both digests are keys (each is a function of the bytes), so both levels
+    # stay hash aggregations with no per-group string buffer.
+    per_name = d.groupBy("key", "bytes_md5", "filename").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("last_modified").alias("first_ms"),
         F.max("last_modified").alias("last_ms"),
     )
-    per_picture = per_name.groupBy("key").agg(
-        F.any_value("bytes_md5").alias("bytes_md5"),
+    per_picture = per_name.groupBy("key", "bytes_md5").agg(
         F.sum("n").cast("bigint").alias("n_uploads"),
         F.count(F.lit(1)).alias("n_names"),
         F.min("first_ms").alias("first_ms"),

@@ -106,23 +106,20 @@ def approx_distinct_ids(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _weighted_pairs(verdicts: DataFrame, images: DataFrame) -> DataFrame:
-    """Verdict rows (non-NULL crystal) joined to images in a known class folder.
+def _labelled_counts(verdicts: DataFrame, images: DataFrame) -> DataFrame:
+    """Per image in a known class folder: its split, label and true/false verdict row counts.
 
-    Verdicts are pre-aggregated to ``(id, crystal, w)`` before the join, so a
-    repeated id costs at most two rows in the shuffle.
+    Verdicts are combined per id before the join (one shuffle on ``id``,
+    which the join reuses), so a repeated id costs one row however many
+    times it was appended.
     """
-    v = (
-        verdicts.where(F.col("crystal").isNotNull() & F.col("id").isNotNull())
-        .groupBy("id", "crystal")
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
+    per_id = _per_id(verdicts).where((F.col("n_true") + F.col("n_false")) > 0).select("id", "n_true", "n_false")
     imgs = images.select(
         F.col("path").alias("id"),
         split_folder("path").alias("split"),
         folder_label("path").alias("label"),
     ).where(F.col("label").isNotNull())
-    return v.join(imgs, "id", "inner")
+    return per_id.join(imgs, "id", "inner")
 
 
 def accuracy(df: DataFrame, prediction_col: str = "prediction", label_col: str = "label", weight_col: str | None = None) -> DataFrame:
@@ -140,27 +137,31 @@ def accuracy(df: DataFrame, prediction_col: str = "prediction", label_col: str =
 
 
 def stored_verdict_accuracy(verdicts: DataFrame, images: DataFrame) -> DataFrame:
-    """Accuracy of stored verdicts against the class folder of their image."""
-    pairs = _weighted_pairs(verdicts, images).select(
-        F.col("crystal").cast("double").alias("prediction"), "label", "w"
-    )
-    return accuracy(pairs, weight_col="w")
+    """Accuracy of stored verdicts against the class folder of their image (repeated rows count each time)."""
+    c = _labelled_counts(verdicts, images)
+    # Each image contributes its true rows as prediction 1 and its false rows as prediction 0.
+    rows = c.select(
+        F.explode(F.array(
+            F.struct(F.lit(1.0).alias("prediction"), F.col("label"), F.col("n_true").alias("w")),
+            F.struct(F.lit(0.0).alias("prediction"), F.col("label"), F.col("n_false").alias("w")),
+        )).alias("r")
+    ).select("r.*")
+    return accuracy(rows, weight_col="w")
 
 
 def verdict_confusion(verdicts: DataFrame, images: DataFrame) -> DataFrame:
     """Per split: tp, fp, fn, tn and precision/recall of stored verdicts against folder labels."""
-    pairs = _weighted_pairs(verdicts, images)
+    c = _labelled_counts(verdicts, images)
     lab = F.col("label") == 1
-    ver = F.col("crystal")
 
-    def wsum(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("w"))), F.lit(0)).cast("bigint")
+    def wsum(cond, col):
+        return F.coalesce(F.sum(F.when(cond, F.col(col))), F.lit(0)).cast("bigint")
 
-    out = pairs.groupBy("split").agg(
-        wsum(lab & ver).alias("tp"),
-        wsum(~lab & ver).alias("fp"),
-        wsum(lab & ~ver).alias("fn"),
-        wsum(~lab & ~ver).alias("tn"),
+    out = c.groupBy("split").agg(
+        wsum(lab, "n_true").alias("tp"),
+        wsum(~lab, "n_true").alias("fp"),
+        wsum(lab, "n_false").alias("fn"),
+        wsum(~lab, "n_false").alias("tn"),
     )
     return out.select(
         "split", "tp", "fp", "fn", "tn",
