@@ -32,13 +32,18 @@ def crystal_runner_up(df: DataFrame) -> DataFrame:
     return (
         df.where((second == POSITIVE_CLASS) & first.isNotNull() & (first != POSITIVE_CLASS))
         .select("id", first.alias("top_class"))
-        .dropDuplicates(["id"])
+        .distinct()
     )
 
 
 def distinct_replies(df: DataFrame) -> DataFrame:
-    """One reply per id (rows with the same id are copies)."""
-    return df.dropDuplicates(["id"])
+    """One reply per id.
+
+    Rows with the same id are copies, so a distinct over ``(id, classes)``
+    keeps one per id; as a plain hash aggregation on both columns it needs
+    no sort.
+    """
+    return df.select("id", "classes").distinct()
 
 
 def model_vs_path_agreement(df: DataFrame) -> DataFrame:
