@@ -124,7 +124,7 @@ def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit("image_files").alias("source"), "problem", "n_rows")
     )
-    shards = shard_integrity(read_table(spark, tables_dir, "record_shards")).dropDuplicates(["archive", "member"])
+    shards = shard_integrity(read_table(spark, tables_dir, "record_shards")).distinct()
     shard_rows = shards.agg(
         F.count_if("broken").alias("broken_tail"), F.coalesce(F.sum("n_unlabelled"), F.lit(0)).alias("unlabelled")
     ).select(
