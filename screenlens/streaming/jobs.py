@@ -1,9 +1,10 @@
 """Structured Streaming jobs: live verdict counts, classification of new files and of uploads.
 
 All three write through ``foreachBatch`` into folders where each micro-batch
-is committed atomically under its epoch id (``batch=<epoch>``). A micro-batch
-replayed after a failure carries the same epoch id and is skipped, so with the
-checkpoint every input row lands exactly once. ``available_now=True`` runs
+is committed atomically under its stream id and epoch id
+(``batch=<stream>-<epoch>``). A micro-batch replayed after a failure carries
+the same ids and is skipped, so with the checkpoint every input row lands
+exactly once; a stream started from a new checkpoint gets a new id. ``available_now=True`` runs
 the stream over what is present and stops, which is how a scheduled job or a
 test drives it; otherwise the trigger is a fixed interval.
 """
@@ -34,23 +35,47 @@ def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
     return writer.start()
 
 
-def _commit_epochs(folder: str):
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The stream's id, kept in its checkpoint: stable across restarts, new for a new checkpoint."""
+    import json
+
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/metadata")
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = fs.open(path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        first = reader.readLine()
+    finally:
+        stream.close()
+    return json.loads(first)["id"]
+
+
+def _epoch_batch(spark: SparkSession, checkpoint: str, epoch_id: int) -> str:
+    # Batches are named by stream and epoch: a replayed epoch of the same
+    # stream is skipped, and a stream started from a new checkpoint never
+    # collides with the epochs of an earlier one.
+    return f"{_stream_id(spark, checkpoint)}-{epoch_id}"
+
+
+def _commit_epochs(folder: str, checkpoint: str):
     def commit(batch: DataFrame, epoch_id: int) -> None:
-        append_batch(batch, folder, epoch_id)
+        append_batch(batch, folder, _epoch_batch(batch.sparkSession, checkpoint, epoch_id))
 
     return commit
 
 
-def _commit_counts(folder: str, keep_epochs: int):
+def _commit_counts(folder: str, checkpoint: str, keep_epochs: int):
     """Commit each epoch's complete counts; drop epochs this query committed that fell out of the window."""
-    committed: list[int] = []
+    committed: list[str] = []
 
     def commit(batch: DataFrame, epoch_id: int) -> None:
-        if append_batch(batch, folder, epoch_id):
-            committed.append(epoch_id)
+        spark = batch.sparkSession
+        name = _epoch_batch(spark, checkpoint, epoch_id)
+        if append_batch(batch.withColumn("committed_at", F.current_timestamp()), folder, name):
+            committed.append(name)
         while len(committed) > keep_epochs:
             old = committed.pop(0)
-            spark = batch.sparkSession
             path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/batch={old}")
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -82,19 +107,19 @@ def stream_verdict_counts(
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_commit_counts(counts_folder, max(1, int(keep_epochs))))
+        .foreachBatch(_commit_counts(counts_folder, checkpoint, max(1, int(keep_epochs))))
     )
     return _start(writer, available_now, interval)
 
 
 def latest_counts(spark: SparkSession, counts_folder: str) -> DataFrame:
-    """The counts of the newest committed epoch; ``(0, 0)`` before any epoch."""
+    """The counts of the most recently committed epoch; ``(0, 0)`` before any epoch."""
     try:
         df = read_results(spark, counts_folder, columns=None)
     except Exception:
         return spark.createDataFrame([(0, 0)], "crystals bigint, junk bigint")
-    last = df.agg(F.max(F.col("batch").cast("bigint"))).scalar()
-    return df.where(F.col("batch").cast("bigint") == last).select("crystals", "junk")
+    # The newest of a bounded window of one-row epochs.
+    return df.orderBy(F.col("committed_at").desc()).limit(1).select("crystals", "junk")
 
 
 def stream_classify_new_files(
@@ -123,7 +148,7 @@ def stream_classify_new_files(
     if alias:
         path = rebase(path, as_uri(alias[0]).rstrip("/") + "/", alias[1])
     verdicts = conform_verdicts(files.select(path.alias("id"), path_verdict(path).alias("crystal")))
-    writer = verdicts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_commit_epochs(result_folder))
+    writer = verdicts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_commit_epochs(result_folder, checkpoint))
     return _start(writer, available_now, interval)
 
 
@@ -156,7 +181,7 @@ def stream_classify_uploads(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     uploads = reader.parquet(landing_folder)
     out = classify_uploads(uploads, model_path, batch_size)
-    writer = out.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_commit_epochs(result_folder))
+    writer = out.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_commit_epochs(result_folder, checkpoint))
     return _start(writer, available_now, interval)
 
 

@@ -261,3 +261,14 @@ def test_splits_as_one_scan_or_a_union(spark):
     assert train.count() + test.count() == len(PATHS)
     both = union_labelled([train, test])
     assert sorted(r.path for r in both.collect()) == sorted(r.path for r in assemble_splits(df).collect())
+
+
+def test_new_checkpoint_never_collides_with_old_epochs(spark, workdir):
+    results, counts = os.path.join(workdir, "results"), os.path.join(workdir, "counts")
+    v = spark.createDataFrame([("a", True), ("b", False)], "id string, crystal boolean")
+    append_batch(v, results, "1")
+    S.stream_verdict_counts(spark, results, counts, os.path.join(workdir, "ckpt1"), available_now=True).awaitTermination()
+    append_batch(v, results, "2")
+    # A fresh checkpoint starts again at epoch 0; its counts must still be committed.
+    S.stream_verdict_counts(spark, results, counts, os.path.join(workdir, "ckpt2"), available_now=True).awaitTermination()
+    assert S.latest_counts(spark, counts).collect()[0].asDict() == {"crystals": 2, "junk": 2}
