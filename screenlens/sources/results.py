@@ -16,6 +16,7 @@ Two stores are supported.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def new_batch_id(label: str) -> str:
+    """A fresh batch id for one run of a job."""
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
 def batch_committed(spark: SparkSession, folder: str, batch_id: str | int) -> bool:
     fs, p = _fs(spark, f"{folder.rstrip('/')}/batch={batch_id}")
     return fs.exists(p)

@@ -214,8 +214,9 @@ def test_augmentation_rerun_keeps_eight_files_per_image(spark, workdir):
                                 "path string, content binary")
     write_files(bad, rebase_to=("s3a://", tree))
     for _ in range(2):
+        # The same batch id on the rerun: the quarantine batch is not appended twice.
         listing = augmentation_job(spark, out, f"{tree}/*/*/*/*.jpeg", quarantine_folder=quarantine,
-                                   alias=(tree, "s3a://"), splits=("train",)).collect()
+                                   alias=(tree, "s3a://"), splits=("train",), batch_id="nightly-1").collect()
     written = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs]
     train = [p for p in PATHS if "/train-jpg/" in p]
     assert len(written) == len(listing) == 8 * len(train)
