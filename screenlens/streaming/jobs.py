@@ -187,8 +187,33 @@ def stream_classify_uploads(
 
 __all__ = [
     "classify_uploads",
+    "upload_verdicts_by_day",
     "latest_counts",
     "stream_classify_new_files",
     "stream_classify_uploads",
     "stream_verdict_counts",
 ]
+
+
+def upload_verdicts_by_day(uploads: DataFrame, model_path: str, batch_size: int = 64) -> DataFrame:
+    """Per UTC day of the uploads' ``last_modified``: uploads, crystal and junk verdicts, and unclassifiable ones.
+
+    Uploads without a modification time form one group with a NULL day.
+    """
+    register_codecs(uploads.sparkSession)
+    d = decode_uploads(uploads).select("filename", "bytes", "last_modified")
+    imgs = d.select("last_modified", decode_image_column(F.col("bytes"), F.col("filename")).alias("image"))
+    ranked = rank_images(imgs, model_path, batch_size, keep_invalid=True)
+    instant = F.timestamp_millis(F.col("last_modified").cast("long"))
+    day = F.to_date(F.to_utc_timestamp(instant, F.current_timezone()))
+    verdict = top_class_verdict("classes")
+    return (
+        ranked.select(day.alias("day"), verdict.alias("crystal"))
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("n_uploads"),
+            F.count_if(F.col("crystal")).alias("crystals"),
+            F.count_if(~F.col("crystal")).alias("junk"),
+            F.count_if(F.col("crystal").isNull()).alias("unclassified"),
+        )
+    )
