@@ -55,3 +55,12 @@ def test_hot_id_is_combined_before_the_shuffle(spark):
     assert "partial_count" in plan and plan.index("partial_count") > plan.index("Exchange hashpartitioning(id")
     hot = settled.where("id = 'hot'").collect()[0]
     assert (hot.n_rows, hot.n_true, hot.n_false, hot.crystal) == (300, 150, 150, None)
+
+
+@pytest.mark.parametrize("name", ["normalize_channels", "mirror_images", "rotate_images", "augment_images", "encode_images"])
+def test_pixel_reports_never_shuffle_pixels(spark, data_root, name):
+    from screenlens.plans import image_reports as IR
+
+    plan = plan_text(getattr(IR, name)(spark, os.path.join(data_root, "sf0.01")))
+    assert "Exchange" not in plan, plan
+    assert "MapInArrow" in plan or "PythonMapInArrow" in plan
