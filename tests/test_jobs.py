@@ -273,3 +273,12 @@ def test_new_checkpoint_never_collides_with_old_epochs(spark, workdir):
     # A fresh checkpoint starts again at epoch 0; its counts must still be committed.
     S.stream_verdict_counts(spark, results, counts, os.path.join(workdir, "ckpt2"), available_now=True).awaitTermination()
     assert S.latest_counts(spark, counts).collect()[0].asDict() == {"crystals": 2, "junk": 2}
+
+
+def test_classification_from_a_stored_listing(spark, workdir, data_root):
+    files = spark.read.parquet(os.path.join(data_root, "sf0.01", "image_files.parquet"))
+    results = os.path.join(workdir, "results")
+    run = C.classification_job(spark, results, files=files.select("path", "length", "content"))
+    rows = C.run_results(spark, results, run)
+    assert rows.count() == files.count()
+    assert rows.where(F.col("crystal") != F.col("id").contains("Crystal")).count() == 0
