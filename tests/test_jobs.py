@@ -282,3 +282,11 @@ def test_classification_from_a_stored_listing(spark, workdir, data_root):
     rows = C.run_results(spark, results, run)
     assert rows.count() == files.count()
     assert rows.where(F.col("crystal") != F.col("id").contains("Crystal")).count() == 0
+
+
+def test_training_from_a_stored_listing(spark, workdir, data_root):
+    from screenlens.plans.model_jobs import training_job
+
+    files = spark.read.parquet(os.path.join(data_root, "sf0.01", "image_files.parquet"))
+    r = training_job(spark, os.path.join(workdir, "results"), os.path.join(workdir, "model"), files=files).collect()[0]
+    assert r.n_train > 0 and r.n_test > 0 and r.accuracy >= 0.85
