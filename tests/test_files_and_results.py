@@ -105,3 +105,11 @@ def test_glob_matching_nothing_is_an_error(spark, workdir):
         scan_binary_files(spark, f"{workdir}/*/*/*/*.png")
     with pytest.raises(Exception):
         scan_binary_files(spark, f"{workdir}/nothing-here/*/*/*.jpeg")
+
+
+def test_jdbc_writer_keeps_connections_under_the_limit(spark):
+    from screenlens.sources.results import JDBC_CONNECTION_LIMIT, write_results_jdbc
+
+    v = spark.createDataFrame([("a", True)], "id string, crystal boolean")
+    with pytest.raises(ValueError, match="below"):
+        write_results_jdbc(v, "jdbc:none://nowhere", "marks", connections=JDBC_CONNECTION_LIMIT)
