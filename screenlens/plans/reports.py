@@ -96,46 +96,57 @@ def verdict_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images in a known class folder, with their label (1 for Crystals)."""
     return TR.label_by_folder(_t(spark, tables_dir, "image_files"))
 
 
 def assemble_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and test rows of the labelled class folders, with split and label."""
     return TR.assemble_splits(_t(spark, tables_dir, "image_files"))
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split: labelled images per class, positive share and majority share."""
     return TR.class_balance(_t(spark, tables_dir, "image_files"))
 
 
 def classify_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model-free verdict of every image: the path contains "Crystal"."""
     return TR.classify_by_path(_t(spark, tables_dir, "image_files"))
 
 
 def tree_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, bytes, empty files and modification-time range per bucket, split and folder."""
     return TR.tree_inventory(_t(spark, tables_dir, "image_files"))
 
 
 def variant_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight output names and object keys of every image's variants."""
     return TR.variant_paths(_t(spark, tables_dir, "image_files"))
 
 
 def split_into_waves(spark: SparkSession, tables_dir: str, seed: int = 0, weights=None) -> DataFrame:
+    """The seeded wave of every image path."""
     return TR.split_into_waves(_t(spark, tables_dir, "image_files").select("path"), seed, weights)
 
 
 def duplicate_image_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contents stored under two or more paths, with their class folders."""
     return TR.duplicate_image_contents(_t(spark, tables_dir, "image_files"))
 
 
 def train_test_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contents present in both the training and the test split, with their paths."""
     return TR.train_test_leakage(_t(spark, tables_dir, "image_files"))
 
 
 def approx_distinct_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-empty files and an estimate of their distinct contents."""
     return TR.approx_distinct_contents(_t(spark, tables_dir, "image_files"))
 
 
 def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 file sizes per class folder."""
     return TR.approx_length_quantiles(_t(spark, tables_dir, "image_files"))
 
 
@@ -143,26 +154,32 @@ def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_class_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict of every model reply: crystal when the first class is Crystals."""
     return R.top_class_verdicts(_t(spark, tables_dir, "model_replies"))
 
 
 def reply_top_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies per first-ranked class, malformed replies as one group."""
     return R.reply_top_class_counts(_t(spark, tables_dir, "model_replies"))
 
 
 def crystal_runner_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review queue: images the model ranked Crystals second."""
     return R.crystal_runner_up(_t(spark, tables_dir, "model_replies"))
 
 
 def model_vs_path_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-by-two table of model verdict against path verdict."""
     return R.model_vs_path_agreement(_t(spark, tables_dir, "model_replies"))
 
 
 def model_reply_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split: how often the model verdict agrees with the class folder."""
     return R.model_reply_accuracy(_t(spark, tables_dir, "model_replies"))
 
 
 def reply_rank_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct replies per (first class, second class) pair."""
     return R.reply_rank_matrix(_t(spark, tables_dir, "model_replies"))
 
 
@@ -175,18 +192,22 @@ def model_verdict_disagreements(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def decode_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared mime type, decoded size and md5 of every upload."""
     return U.describe_uploads(_t(spark, tables_dir, "uploads"))
 
 
 def upload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads per first problem that blocks classification."""
     return U.upload_quality_report(_t(spark, tables_dir, "uploads"))
 
 
 def repeat_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pictures uploaded more than once, with names and time range."""
     return U.repeat_uploads(_t(spark, tables_dir, "uploads"))
 
 
 def approx_top_upload_names(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:
+    """Upload file names making up at least the given share of uploads."""
     return U.top_upload_names(_t(spark, tables_dir, "uploads"), support)
 
 
@@ -194,10 +215,12 @@ def approx_top_upload_names(spark: SparkSession, tables_dir: str, support: float
 
 
 def label_record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record ids that carry more than one label."""
     return _label_record_conflicts(_t(spark, tables_dir, "label_records"))
 
 
 def export_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label records as (id int, crystal) verdict rows."""
     return _export_labels(_t(spark, tables_dir, "label_records"))
 
 
@@ -205,10 +228,12 @@ def export_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mirror_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mirror objects without a source file."""
     return _mirror_orphans(_t(spark, tables_dir, "store_objects"), _t(spark, tables_dir, "image_files"))
 
 
 def sync_status_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split and class folder: sources in sync, missing, resized or newer in the mirror."""
     return _sync_status_by_folder(_t(spark, tables_dir, "image_files"), _t(spark, tables_dir, "store_objects"))
 
 
