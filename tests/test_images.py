@@ -114,3 +114,19 @@ def test_fail_on_invalid_names_the_path(spark):
     df = spark.createDataFrame([("s3a://b/x/notes.jpeg", bytearray(b"text"))], "path string, content binary")
     with pytest.raises(Exception, match="notes.jpeg"):
         I.decode_images(df, fail_invalid=True).collect()
+
+
+def test_column_decoder_equals_the_image_source(spark, tmp_path):
+    from screenlens.functions.paths import normalize_file_uri
+    from screenlens.sources.files import scan_images, write_files
+
+    rng = np.random.default_rng(7)
+    arrays = {f"s3a://b/train-jpg/Clear/{i} x.jpeg": rng.integers(0, 256, (3 + i, 5, 3), dtype=np.uint8) for i in range(4)}
+    encoded = I.encode_images(image_rows(spark, arrays), fmt="png").select("path", F.col("encoded").alias("content"))
+    write_files(encoded, rebase_to=("s3a://", str(tmp_path)))
+    ours = {r.path: (r.image.height, r.image.width, r.image.nChannels, bytes(r.image.data))
+            for r in scan_images(spark, f"{tmp_path}/*/*/*/*.jpeg").collect()}
+    builtin = spark.read.format("image").load(f"{tmp_path}/*/*/*/*.jpeg")
+    theirs = {r.p: (r.image.height, r.image.width, r.image.nChannels, bytes(r.image.data))
+              for r in builtin.select(normalize_file_uri(F.col("image.origin")).alias("p"), "image").collect()}
+    assert ours == theirs and len(ours) == 4
