@@ -301,7 +301,8 @@ def map_images(
                         if keep_invalid:
                             yield i, None, [(None, {})]
                         continue
-                    arr = normalize_array(to_array(h, w, c, datas[i].as_py()))
+                    # Zero-copy view of the Arrow buffer; transforms build new arrays.
+                    arr = normalize_array(to_array(h, w, c, datas[i].as_buffer()))
                     if batch_fn is None:
                         yield i, arr, fn(arr)
                         continue
