@@ -442,7 +442,7 @@ def raw_pixel_sums(df: DataFrame, image_col: str = "image", out_col: str = "pixe
                 if not valid[i] or h is None or h <= 0:
                     sums.append(-1)
                 else:
-                    sums.append(int(np.frombuffer(datas[i].as_py(), dtype=np.uint8).sum(dtype=np.int64)))
+                    sums.append(int(np.frombuffer(datas[i].as_buffer(), dtype=np.uint8).sum(dtype=np.int64)))
             yield batch.append_column(out_col, pa.array(sums, pa.int64()))
 
     return df.mapInArrow(run, out_schema)
