@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from screenlens.functions.common import as_col
 
-_B64_BODY = r"^[A-Za-z0-9+/]*={0,2}$"
+_B64_BODY = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def data_uri_mime(contents) -> Column:

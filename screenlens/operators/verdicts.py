@@ -175,7 +175,7 @@ def orphan_verdicts(verdicts: DataFrame, images: DataFrame) -> DataFrame:
     per_id = verdicts.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
     paths = images.select(F.col("path").alias("id"))
     return per_id.join(paths, "id", "left_anti").select(
-        "id", "n_rows", F.col("id").rlike(r"^[0-9]+$").alias("is_numeric")
+        "id", "n_rows", F.col("id").rlike(r"^[0-9]+\z").alias("is_numeric")
     )
 
 

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import hashlib
 import os
-import shutil
 import subprocess
 import tempfile
 import uuid
+import zipfile
+from importlib import resources
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-_JVM_DIR = os.path.join(os.path.dirname(__file__), "jvm")
-_JVM_SOURCES = [os.path.join(_JVM_DIR, n) for n in ("ImageCodec.java", "RecordFrames.java")]
+_PACKAGE = __name__.partition(".")[0]
+_JVM_SOURCES = ("ImageCodec.java", "RecordFrames.java")
 
 #: Names under which the JVM codecs are registered in a session.
 DECODE_FN = "screenlens_decode_image"
@@ -86,50 +87,47 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return d.rstrip("/")
 
 
-def _codec_jar(spark: SparkSession | None = None) -> str:
+def _codec_jar(spark: SparkSession) -> str:
     """Build (once per source version) the jar holding the JVM functions.
 
     The session setting ``spark.screenlens.codecJar`` (or the environment
     variable ``SCREENLENS_CODEC_JAR``) may name a prebuilt jar, as a cluster
     deployment would ship one; otherwise the driver compiles the bundled
-    sources with the JDK and Spark's own jars, and ``ADD JAR`` distributes the
-    jar to executors.
+    sources against the class path of its own running JVM, and ``ADD JAR``
+    distributes the jar to executors. The sources are read as package
+    resources, so the package may itself be imported from a zip file.
     """
-    prebuilt = (spark.conf.get("spark.screenlens.codecJar", None) if spark is not None else None) or os.environ.get(
-        "SCREENLENS_CODEC_JAR"
-    )
+    prebuilt = spark.conf.get("spark.screenlens.codecJar", None) or os.environ.get("SCREENLENS_CODEC_JAR")
     if prebuilt:
         return prebuilt
-    h = hashlib.sha256()
-    for src in _JVM_SOURCES:
-        with open(src, "rb") as fh:
-            h.update(fh.read())
-    digest = h.hexdigest()[:16]
+    sources = {n: resources.files(_PACKAGE).joinpath("jvm", n).read_bytes() for n in _JVM_SOURCES}
+    digest = hashlib.sha256(b"".join(sources.values())).hexdigest()[:16]
     out_dir = os.path.join(tempfile.gettempdir(), f"screenlens-codec-{digest}")
     jar = os.path.join(out_dir, "screenlens-codec.jar")
     if os.path.exists(jar):
         return jar
-    import pyspark
-
-    spark_jars = os.path.join(os.path.dirname(pyspark.__file__), "jars", "*")
-    build = tempfile.mkdtemp(prefix="screenlens-codec-build-")
-    try:
+    class_path = spark._jvm.java.lang.System.getProperty("java.class.path")
+    with tempfile.TemporaryDirectory(prefix="screenlens-codec-build-") as build:
         classes = os.path.join(build, "classes")
         os.makedirs(classes)
-        subprocess.run(
-            ["javac", "-nowarn", "-cp", spark_jars, "-d", classes, *_JVM_SOURCES],
-            check=True,
-            capture_output=True,
-        )
+        for name, source in sources.items():
+            with open(os.path.join(build, name), "wb") as fh:
+                fh.write(source)
         tmp_jar = os.path.join(build, "codec.jar")
-        subprocess.run(["jar", "cf", tmp_jar, "-C", classes, "."], check=True, capture_output=True)
+        _run_tool("javac", "-nowarn", "-cp", class_path, "-d", classes, *(os.path.join(build, n) for n in sources))
+        _run_tool("jar", "cf", tmp_jar, "-C", classes, ".")
         os.makedirs(out_dir, exist_ok=True)
         os.replace(tmp_jar, jar)
-    finally:
-        shutil.rmtree(build, ignore_errors=True)
     return jar
 
 
+def _run_tool(*command: str) -> None:
+    """Run a JDK tool; its own messages are in the error when it fails."""
+    done = subprocess.run(command, capture_output=True, text=True)
+    if done.returncode:
+        raise RuntimeError(f"{command[0]} failed: {done.stderr.strip() or done.stdout.strip()}")
+
+
 def register_codecs(spark: SparkSession) -> None:
     """Register the executor-side image decoder, image encoder and TFRecord framing in this session."""
     if all(spark.catalog.functionExists(f) for f in (DECODE_FN, ENCODE_FN, FRAMES_FN)):
@@ -152,21 +150,22 @@ def ship_package(spark: SparkSession) -> None:
     key = "spark.screenlens.shipped"
     if sc.getLocalProperty(key) == "1" or getattr(sc, "_screenlens_shipped", False):
         return
-    import zipfile
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="screenlens-pkg-")
     zpath = os.path.join(out_dir, "screenlens.zip")
     with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith((".py", ".java", ".sql", ".json")):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.join("screenlens", os.path.relpath(full, pkg_dir)))
+        _zip_resources(zf, resources.files(_PACKAGE), _PACKAGE)
     sc.addPyFile(zpath)
     sc._screenlens_shipped = True
 
 
+def _zip_resources(zf: zipfile.ZipFile, folder, name: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _zip_resources(zf, entry, f"{name}/{entry.name}")
+        elif entry.name.endswith((".py", ".java", ".sql", ".json")):
+            zf.writestr(f"{name}/{entry.name}", entry.read_bytes())
+
+
 def cut_lineage(df):
     """Materialise ``df`` into the shared checkpoint folder and return a frame reading it.
 

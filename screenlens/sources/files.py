@@ -10,6 +10,7 @@ files atomically so that retried tasks leave the same files.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-from screenlens.functions.paths import normalize_file_uri, rebase
+from screenlens.functions.paths import rebase
 from screenlens.operators.images import decode_images
 from screenlens.session import ship_package
 
@@ -81,6 +82,20 @@ def binary_file_reader(reader, glob: str):
     return reader, directories
 
 
+def at_glob_depth(files: DataFrame, glob: str) -> DataFrame:
+    """Keep the listed files as deep in the tree as ``glob``, under one spelling of local paths.
+
+    A directory glob also matches plain files; filtering names alone would
+    list a file that lies one level too high. The binary-file source reports
+    names as they are stored, so a ``%`` in a name is never decoded.
+    """
+    files = files.withColumn("path", F.regexp_replace("path", r"^file:/+", "file:/"))
+    if split_glob(glob)[1] is None or "{" in glob:
+        return files
+    depth = re.sub(r"^file:/+", "file:/", as_uri(glob.rstrip("/"))).count("/")
+    return files.where(F.length("path") - F.length(F.replace("path", F.lit("/"), F.lit(""))) == depth)
+
+
 def scan_binary_files(spark: SparkSession, glob: str, alias: tuple[str, str] | None = None) -> DataFrame:
     """``(path, modification_time, length, content)`` for every listed file matching ``glob``.
 
@@ -89,11 +104,11 @@ def scan_binary_files(spark: SparkSession, glob: str, alias: tuple[str, str] | N
     copy of ``s3a://`` objects. A glob that matches nothing is an error.
     """
     reader, directories = binary_file_reader(spark.read.format("binaryFile"), glob)
-    df = reader.load(directories)
-    if split_glob(glob)[1] is not None and len(df._jdf.inputFiles()) == 0:
+    df = at_glob_depth(reader.load(directories), glob)
+    if split_glob(glob)[1] is not None and df.select("path").isEmpty():
         # The directories matched but no file name did: the glob matches nothing.
         raise FileNotFoundError(f"no file matches {glob}")
-    path = normalize_file_uri(F.col("path"))
+    path = F.col("path")
     if alias:
         listed, canonical = alias
         path = rebase(path, as_uri(listed).rstrip("/") + "/", canonical)

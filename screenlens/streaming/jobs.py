@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from screenlens.functions.labels import POSITIVE_CLASS, path_verdict, top_class_verdict
-from screenlens.functions.paths import normalize_file_uri, rebase
+from screenlens.functions.paths import rebase
 from screenlens.models.ranking import rank_images
 from screenlens.operators.images import decode_image_column
 from screenlens.operators.uploads import decode_uploads
 from screenlens.operators.verdicts import conform_verdicts, verdict_counts
 from screenlens.session import register_codecs
-from screenlens.sources.files import CLASSIFY_GLOB, as_uri, binary_file_reader
+from screenlens.sources.files import CLASSIFY_GLOB, as_uri, at_glob_depth, binary_file_reader
 from screenlens.sources.results import VERDICT_SCHEMA, append_batch, read_results
 
 UPLOAD_SCHEMA = "filename string, contents string, last_modified double"
@@ -122,6 +122,10 @@ def latest_counts(spark: SparkSession, counts_folder: str) -> DataFrame:
     return df.orderBy(F.col("committed_at").desc()).limit(1).select("crystals", "junk")
 
 
+#: A thousand years: the file source then never takes a file for too old.
+_ANY_AGE = "365000d"
+
+
 def stream_classify_new_files(
     spark: SparkSession,
     result_folder: str,
@@ -131,20 +135,19 @@ def stream_classify_new_files(
     available_now: bool = False,
     interval: str = "10 seconds",
     max_files_per_trigger: int | None = None,
-    max_file_age: str = "3650d",
 ) -> StreamingQuery:
     """Give each new file under ``glob`` its path verdict and append ``(id, crystal)`` rows.
 
-    Files are new when they first appear, whatever their modification time
-    (``max_file_age`` is set far back so late files are not skipped). The
-    path rule reads no file bytes.
+    Files are new when they first appear, whatever their modification time:
+    the source's age limit is set beyond any file date. The path rule reads
+    no file bytes.
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", max_file_age)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", _ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     reader, directories = binary_file_reader(reader, glob)
-    files = reader.load(directories)
-    path = normalize_file_uri(F.col("path"))
+    files = at_glob_depth(reader.load(directories), glob)
+    path = F.col("path")
     if alias:
         path = rebase(path, as_uri(alias[0]).rstrip("/") + "/", alias[1])
     verdicts = conform_verdicts(files.select(path.alias("id"), path_verdict(path).alias("crystal")))
