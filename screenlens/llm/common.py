@@ -12,6 +12,8 @@ from screenlens.session import cut_lineage, ship_package
 
 #: Rows handed to a batch function at a time, so that outputs stay small however large Spark's batches are.
 SLICE_ROWS = 512
+#: Longest list of document ids that is broadcast: 8 MB of ids.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -31,6 +33,18 @@ def ascii_lower(text):
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of documents with ``ids (doc_id)``; columns and their order stay.
+
+    Up to :data:`MAX_BROADCAST_IDS` ids are broadcast, so that no text moves;
+    a longer list is joined by a shuffle.
+    """
+    ids = cut_lineage(ids.distinct())
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", how).select(*docs.columns)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in the links ``(a, b)``; the component is its smallest id.
 

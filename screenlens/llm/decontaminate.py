@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.llm.common import ascii_lower
+from screenlens.llm.common import ascii_lower, join_ids
 from screenlens.session import cut_lineage
 
 #: Runs of letters and digits; every non-ASCII character counts as a letter.
@@ -110,8 +110,7 @@ def is_contaminated() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that :func:`is_contaminated` names, columns unchanged; rows without an id stay."""
-    bad = find_contamination(docs, benchmark).where(is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    return join_ids(docs, find_contamination(docs, benchmark).where(is_contaminated()).select("doc_id"), "left_anti")
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:

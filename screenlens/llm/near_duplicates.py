@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.llm.common import connected_components, map_slices
+from screenlens.llm.common import connected_components, join_ids, map_slices
 from screenlens.llm.shingles import mixed, shingle_set
 from screenlens.session import cut_lineage
 
@@ -124,7 +124,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     hubs = members.groupBy("id").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max("low").alias("other"))
     stars = hubs.select(F.col("id").alias("a"), F.explode(F.array_distinct(F.array("low", "high", "other"))).alias("b")).where("a != b")
     stars = stars.join(_named(facts, "a"), "a").join(_named(facts, "b"), "b").where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    sets = cut_lineage(_shingle_sets(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), words).dropDuplicates(["id"]))
+    sets = cut_lineage(_shingle_sets(join_ids(docs.select("doc_id", "text"), members.select(F.col("id").alias("doc_id")), "left_semi"), words).dropDuplicates(["id"]))
     links = cut_lineage(_confirmed(stars, sets, percent))
 
     found = connected_components(links)
@@ -157,9 +157,11 @@ def _near_condition(percent: int):
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id; columns unchanged."""
-    gone = near_duplicates(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates, the one with the smallest id; columns unchanged.
+
+    Rows that share an id stay or go together.
+    """
+    return join_ids(docs, near_duplicates(docs, words, percent).where("not kept").select("doc_id"), "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
