@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,38 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(ids, "doc_id", how).select(*docs.columns)
 
 
+def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few links that connect the same ids as a matrix of links does: each linked id with the smallest it reaches there."""
+    rows, columns = left.copy(), right.copy()
+    top = np.iinfo(np.int64).max
+    while True:
+        new_rows = np.minimum(rows, np.where(linked, columns, top).min(axis=1))
+        new_columns = np.minimum(columns, np.where(linked, new_rows[:, None], top).min(axis=0))
+        if (new_rows == rows).all() and (new_columns == columns).all():
+            break
+        rows, columns = new_rows, new_columns
+    a, b = np.concatenate([left, right]), np.concatenate([rows, columns])
+    return a[a != b], b[a != b]
+
+
+def paired_blocks(members: DataFrame, group: list[str], left: str, size: int) -> DataFrame:
+    """Deal each group's rows to tasks so that every row for which ``left`` holds meets every row of its group once.
+
+    A group is cut into blocks of about ``size`` rows by a hash of ``id``; a
+    task gets one block of left rows and one of all rows, marked by ``is_left``
+    and told apart by ``group``, ``i`` and ``j``, so that no group is gathered.
+    """
+    counts = members.groupBy(*group).agg(
+        F.ceil(F.count_if(F.expr(left)) / size).cast("int").alias("lefts"), F.ceil(F.count(F.lit(1)) / size).cast("int").alias("rights")
+    ).where("lefts > 0")
+    dealt = members.join(counts, group)
+    own = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    lefts = dealt.where(left).withColumn("i", own("lefts")).withColumn("j", every("rights")).withColumn("is_left", F.lit(True))
+    rights = dealt.withColumn("i", every("lefts")).withColumn("j", own("rights")).withColumn("is_left", F.lit(False))
+    return lefts.union(rights).drop("lefts", "rights")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in the links ``(a, b)``; the component is its smallest id.
 

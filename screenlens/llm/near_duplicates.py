@@ -10,8 +10,10 @@ bit per MinHash, and links are confirmed on the full shingle sets.
 
 Copies are never compared with each other: equal shingle sets are one class. In
 a bucket of equal keys every class is first compared with the bucket's smallest
-and largest id only. Then classes that are still apart meet, the largest
-component of a bucket with all others, never its members among themselves.
+and largest id only, which joins most of a large group. Components that are
+still apart are then compared around the largest component they share a key
+with, in blocks that count common shingles by matrix products and return only
+links that connect something.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.llm.common import connected_components, join_ids, map_slices
+from screenlens.llm.common import connected_components, join_ids, map_slices, paired_blocks, spanning_links
 from screenlens.llm.shingles import mixed, shingle_set
 from screenlens.session import cut_lineage
 
@@ -33,13 +35,18 @@ CHUNK = 5
 MISS = 1e-7
 #: MinHashes in the signature of one bit each, and how many standard deviations of its distance are allowed.
 BITS = 128
-DEVIATIONS = 6.5
+DEVIATIONS = 5.5
+#: The same for documents that share a key with documents other than their copies: theirs is longer.
+LONG_BITS = 2048
 #: Shingles hashed at a time.
-BLOCK = 4096
+BLOCK = 512
+#: Documents of each side compared in one task at a time, and shingles counted at a time.
+PAIR_BLOCK = 256
+COLUMNS = 8192
 
 _random = np.random.default_rng(20_240_602)
-_FACTORS = _random.integers(1 << 63, size=BITS, dtype=np.uint64) | np.uint64(1)
-_OFFSETS = _random.integers(1 << 63, size=BITS, dtype=np.uint64)
+_FACTORS = _random.integers(1 << 63, size=LONG_BITS, dtype=np.uint64) | np.uint64(1)
+_OFFSETS = _random.integers(1 << 63, size=LONG_BITS, dtype=np.uint64)
 
 
 def chunk_count(similarity: float) -> int:
@@ -51,56 +58,90 @@ def chunk_count(similarity: float) -> int:
     return chunks
 
 
-def _signature(shingles: np.ndarray, chunks: int) -> tuple[np.ndarray, bytes]:
-    """The keys of a set's chunks, and one bit per MinHash."""
-    lowest = np.full(BITS, np.iinfo(np.uint64).max, np.uint64)
+def _minhashes(shingles: np.ndarray, count: int) -> np.ndarray:
+    lowest = np.full(count, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), BLOCK):
-        np.minimum(lowest, (shingles[start : start + BLOCK, None] * _FACTORS + _OFFSETS).min(axis=0), out=lowest)
-    places = mixed(lowest)
+        np.minimum(lowest, (shingles[start : start + BLOCK, None] * _FACTORS[:count] + _OFFSETS[:count]).min(axis=0), out=lowest)
+    return mixed(lowest)
+
+
+def _one_bit_each(minhashes: np.ndarray) -> np.ndarray:
+    return np.packbits((minhashes >> np.uint64(20)).astype(np.uint8) & 1).view(np.int64)
+
+
+def _signature(shingles: np.ndarray, chunks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a set's chunks, and one bit per MinHash."""
+    places = _minhashes(shingles, BITS)
     low = (places[: chunks * CHUNK] & np.uint64(0xFFFF)).reshape(chunks, CHUNK)
     coded = mixed(low + (np.arange(chunks * CHUNK, dtype=np.uint64).reshape(chunks, CHUNK) << np.uint64(16)))
     keys = mixed(coded.sum(axis=1, keepdims=True) - coded)  # each leaves out one place
-    return keys.ravel().view(np.int64), np.packbits((places >> np.uint64(20)).astype(np.uint8) & 1).tobytes()
+    return keys.ravel().view(np.int64), _one_bit_each(places)
 
 
 def _sketches(docs: DataFrame, words: int, chunks: int) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, sets, keys, first, second = [], [], [], [], []
+        sizes, sets, keys, bits = [], [], [], []
         for text in batch["text"].to_pylist():
             shingles = shingle_set(text, words)
             sizes.append(len(shingles))
             if not len(shingles):
-                sets.append(None), keys.append(None), first.append(None), second.append(None)
+                sets.append(None), keys.append(None), bits.append(None)
                 continue
-            own, bits = _signature(shingles, chunks)
+            own_keys, own_bits = _signature(shingles, chunks)
             sets.append(np.array([shingles.sum(), mixed(shingles).sum()]).tobytes())
-            keys.append(own)
-            for column, value in zip((first, second), np.frombuffer(bits, np.int64).tolist()):
-                column.append(value)
+            keys.append(own_keys), bits.append(own_bits)
         return pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(first, pa.int64()), pa.array(second, pa.int64())],
-            ["doc_id", "n_shingles", "same", "keys", "bits_1", "bits_2"],
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "same", "keys", "bits"],
         )
 
     rows = docs.select("doc_id", "text")
-    return map_slices(rows, sketch, "doc_id bigint, n_shingles bigint, same binary, keys array<bigint>, bits_1 bigint, bits_2 bigint")
+    return map_slices(rows, sketch, "doc_id bigint, n_shingles bigint, same binary, keys array<bigint>, bits array<bigint>")
 
 
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shingles = pa.array([shingle_set(t, words).view(np.int64) for t in batch["text"].to_pylist()], pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([batch["doc_id"], shingles], ["id", "shingles"])
+        found = [shingle_set(t, words) for t in batch["text"].to_pylist()]
+        bits = pa.array([_one_bit_each(_minhashes(s, LONG_BITS)) for s in found], pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())), bits], ["id", "shingles", "bits"])
 
-    return map_slices(docs.select("doc_id", "text"), sets, "id bigint, shingles array<bigint>")
+    return map_slices(docs.select("doc_id", "text"), sets, "id bigint, shingles array<bigint>, bits array<bigint>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
-    left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
+    left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     both = pairs.join(left, "a").join(right, "b").select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("common"), (F.size("set_a") + F.size("set_b")).alias("total"))
     return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
+def _compared(blocks: DataFrame, percent: int) -> DataFrame:
+    """Links between the left and right rows of each block, by exact counts of common shingles."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        is_left = np.asarray(table["is_left"])
+        ids, shingles = np.asarray(table["id"]), table["shingles"].combine_chunks()
+        lengths = np.diff(np.asarray(shingles.offsets))
+        owner = np.repeat(np.arange(len(ids)), lengths)
+        _, which, times = np.unique(np.asarray(shingles.flatten()), return_inverse=True, return_counts=True)
+        place = np.cumsum(times > 1) - 1  # only shingles that occur twice can be common
+        owner, which = owner[times[which] > 1], place[which[times[which] > 1]]
+        order = np.argsort(which, kind="stable")
+        owner, which = owner[order], which[order]
+        common = np.zeros((is_left.sum(), (~is_left).sum()), np.float32)
+        for start in range(0, int(which[-1]) + 1 if len(which) else 0, COLUMNS):
+            low, high = np.searchsorted(which, [start, start + COLUMNS])
+            has = np.zeros((len(ids), COLUMNS), np.float32)
+            has[owner[low:high], which[low:high] - start] = 1
+            common += has[is_left] @ has[~is_left].T
+        total = lengths[is_left][:, None] + lengths[~is_left]
+        linked = 100 * common.astype(np.int64) >= percent * (total - common.astype(np.int64))
+        a, b = spanning_links(linked, ids[is_left], ids[~is_left])
+        return pa.table({"a": a, "b": b})
+
+    return blocks.groupBy("centre", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs (doc_id bigint, text)``.
 
@@ -113,12 +154,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     chunks = chunk_count(percent / 100)
     sketches = cut_lineage(_sketches(docs, words, chunks))
     described = sketches.where("n_shingles > 0").groupBy("same", "n_shingles")
-    classes = cut_lineage(described.agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("keys", "bits_1", "bits_2"))))
+    classes = cut_lineage(described.agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("keys", "bits"))))
 
     keyed = classes.select(F.explode("keys").alias("key"), "id")
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = cut_lineage(keyed.join(shared, "key"))
-    facts = classes.select("id", "n_shingles", "bits_1", "bits_2")
+    facts = classes.select("id", "n_shingles", "bits")
     near = _near_condition(percent)
 
     hubs = members.groupBy("id").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max("low").alias("other"))
@@ -127,15 +168,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = cut_lineage(_shingle_sets(join_ids(docs.select("doc_id", "text"), members.select(F.col("id").alias("doc_id")), "left_semi"), words).dropDuplicates(["id"]))
     links = cut_lineage(_confirmed(stars, sets, percent))
 
+    # Components that share keys are compared around the largest of them, in blocks.
     found = connected_components(links)
     placed = members.select("key", "id").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    divided = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    apart = cut_lineage(placed.join(divided.select("key", F.col("largest.component").alias("largest")), "key").join(facts, "id"))
-    small = _named(apart.where("component != largest").withColumnRenamed("component", "of").select("key", "id", "n_shingles", "bits_1", "bits_2", "of"), "a", "key")
-    every = _named(apart.withColumnRenamed("component", "of").select("key", "id", "n_shingles", "bits_1", "bits_2", "of"), "b", "key")
-    rest = small.join(every, "key").where("of_a != of_b").where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _confirmed(rest, sets, percent)
+    sizes = placed.select("id", "component").distinct().groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    placed = cut_lineage(placed.join(sizes, "component"))
+    largest = placed.groupBy("key").agg(F.max(F.struct("n", "component")).alias("largest"), F.min("component").alias("first")).where("first != largest.component")
+    around = cut_lineage(placed.join(largest, "key").groupBy("component").agg(F.max("largest").alias("largest")).select("component", F.col("largest.component").alias("centre")))
+    gathered = placed.select("id", "component").distinct().join(around, "component", "left").withColumn("centre", F.coalesce("centre", "component"))
+    gathered = cut_lineage(gathered.select("id", "component", "centre"))
+    more = _compared(paired_blocks(gathered, ["centre"], "component != centre", PAIR_BLOCK).join(sets.drop("bits"), "id"), percent)
+
+    # What shares a key but lies around different components is left; few do.
+    split = placed.select("key", "id").join(gathered, "id").join(sets.select("id", F.size("shingles").cast("long").alias("n_shingles"), "bits"), "id")
+    divided = split.groupBy("key").agg(F.min("centre").alias("low_centre"), F.max("centre").alias("high_centre")).where("low_centre < high_centre")
+    split = cut_lineage(split.join(divided.select("key"), "key"))
+    one, other = _named(split, "a", "key"), _named(split, "b", "key")
+    rest = one.join(other, "key").where("centre_a < centre_b and component_a != component_b").where(_near_condition(percent, LONG_BITS)).select("a", "b").distinct()
+    more = more.union(_confirmed(rest, sets, percent))
 
     components = connected_components(links.union(more))
     named = classes.select("same", "n_shingles", "id").join(components, "id", "left").select("same", "n_shingles", F.coalesce("component", "id").alias("component_id"))
@@ -148,12 +198,12 @@ def _named(facts: DataFrame, side: str, *shared: str) -> DataFrame:
     return facts.select(*(F.col(c).alias(c if c in shared else side if c == "id" else f"{c.replace('n_shingles', 'n')}_{side}") for c in facts.columns))
 
 
-def _near_condition(percent: int):
+def _near_condition(percent: int, bits: int = BITS) -> Column:
     """Whether sizes and one-bit signatures of ``a`` and ``b`` allow the similarity."""
     differs = (1 - percent / 100) / 2
-    most = math.ceil(BITS * differs + DEVIATIONS * math.sqrt(BITS * differs * (1 - differs)))
-    distance = F.bit_count(F.col("bits_1_a").bitwiseXOR(F.col("bits_1_b"))) + F.bit_count(F.col("bits_2_a").bitwiseXOR(F.col("bits_2_b")))
-    return (distance <= most) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    most = math.ceil(bits * differs + DEVIATIONS * math.sqrt(bits * differs * (1 - differs)))
+    distance = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(bits // 64))
+    return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (distance <= most)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
