@@ -113,9 +113,9 @@ class Network:
     def __init__(self, class_counts: np.ndarray, start: Network | None = None):
         random = np.random.default_rng(7)
         share = class_counts / class_counts.sum()
-        self.noise, self.log_noise = share, np.log(share)
+        self.noise, self.log_noise = share, np.log(share).astype(np.float32)  # steps stay in single precision
         vectors = random.normal(0, 0.1, (3, len(share), DIMENSIONS)).astype(np.float32)
-        self.parameters = [*vectors, self.log_noise.astype(np.float32)[:, None].copy()]
+        self.parameters = [*vectors, self.log_noise[:, None].copy()]
         self._squares = [np.full_like(p, 1e-2) for p in self.parameters]
         self._random = random
         self._waiting: list[np.ndarray] = []
@@ -129,7 +129,7 @@ class Network:
         rows = rows[order]
         first = np.flatnonzero(np.diff(rows, prepend=-1))
         total, used = np.add.reduceat(gradient[order], first, axis=0), rows[first]
-        total /= np.sqrt(np.diff(first, append=len(rows)))[:, None]
+        total /= np.sqrt(np.diff(first, append=len(rows)).astype(np.float32))[:, None]
         self._squares[which][used] += total * total
         self.parameters[which][used] += STEP * total / np.sqrt(self._squares[which][used])
 
