@@ -113,7 +113,6 @@ def write_results_jdbc(
     (
         rows.write.option("batchsize", int(batch_size))
         .option("numPartitions", int(connections))
-        .option("createTableColumnTypes", "id TEXT, crystal BOOLEAN")
         .jdbc(url, table, mode="append", properties=properties or {})
     )
 

@@ -67,7 +67,7 @@ def test_data_uri_parsing(spark):
     # Made-up uploads for the test, malformed payloads included on purpose.
     rows = [("data:image/png;base64,/9j/",), ("data:image/png;base64,!!!",), ("/9j/",), (None,),
             ("data:x;base64,QUJD",), ("data:x;base64,QUI=",), ("data:x;base64,QQ==",), ("data:x;base64,QQ=",),
-            ("data:x;base64,",), ("data:x;base64,Q===",)]
+            ("data:x;base64,",), ("data:x;base64,Q===",), ("data:x;base64,QUI\n",)]
     df = spark.createDataFrame(rows, "contents string").select(
         data_uri_mime("contents").alias("mime"), F.hex(decode_payload("contents")).alias("hex"))
     r = df.collect()
@@ -75,7 +75,7 @@ def test_data_uri_parsing(spark):
     assert r[1].hex is None
     assert (r[2].mime, r[2].hex) == (None, "FFD8FF")
     assert r[3].hex is None
-    assert [x.hex for x in r[4:]] == ["414243", "4142", "41", None, "", None]
+    assert [x.hex for x in r[4:]] == ["414243", "4142", "41", None, "", None, None]
 
 
 def test_waves_match_md5_rule(spark):
