@@ -30,3 +30,11 @@ def label_record_conflicts(df: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("label_text")).alias("labels"),
     )
     return per_id.where(F.size("labels") >= 2).select("image_id", "labels", "n_rows")
+
+
+def quarantine_by_run(entries: DataFrame) -> DataFrame:
+    """Quarantined files and records per job run and reason; rows that a retried task wrote again count once."""
+    once = entries.groupBy("job", "run_id", "source", "record_index", "reason").agg(F.min("quarantined_at").alias("at"))
+    return once.groupBy("job", "run_id", "reason").agg(
+        F.count_if(F.col("record_index").isNull()).alias("n_files"), F.count("record_index").alias("n_records"), F.min("at").alias("first_at")
+    )

@@ -15,6 +15,7 @@ from screenlens.operators import uploads as U
 from screenlens.operators import verdicts as V
 from screenlens.operators.records import label_record_conflicts as _label_record_conflicts
 from screenlens.operators.records import export_labels as _export_labels
+from screenlens.operators.records import quarantine_by_run as _quarantine_by_run
 from screenlens.operators.sync import mirror_orphans as _mirror_orphans
 from screenlens.operators.sync import sync_plan, sync_status_by_folder as _sync_status_by_folder
 from screenlens.tables import read_table
@@ -248,3 +249,8 @@ __all__ = sorted(
     n for n, v in list(globals().items())
     if not n.startswith("_") and callable(v) and getattr(v, "__module__", None) == __name__
 )
+
+
+def quarantine_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined files and records per job run and reason, to follow data quality over runs."""
+    return _quarantine_by_run(_t(spark, tables_dir, "quarantine_entries"))
