@@ -5,23 +5,30 @@ loaded at most once per Python worker; images are scored in batches of a
 bounded size. Results never depend on batch size or partitioning, and empty
 partitions simply produce no rows.
 
-The bundled model format is a linear head over pooled channel statistics, a
+A model is an object with ``predict(images)``, which takes a list of
+``(height, width, 3)`` arrays in blue, green, red order and returns one row of
+class scores per image, and ``rank(scores)``, which names the classes of each
+row, best first. Its loader is a function of the model file's path, named
+``module:function``; ship the module with ``--py-files``.
+
+The bundled loader reads a linear head over pooled channel statistics from a
 small JSON file::
 
-    {"kind": "pooled_linear", "classes": [...], "pooling": "floor_mean" | "mean",
+    {"classes": [...], "pooling": "floor_mean" | "mean",
      "weights": [[w_b, w_g, w_r, w_all], ...], "bias": [...]}
 
 Scores are ``weights @ [b, g, r, all] + bias`` where ``b, g, r`` are the
 channel means and ``all`` the mean of all bytes (floored with ``floor_mean``).
-Ties rank by class name ascending. Other model kinds plug in by registering a
-loader in ``MODEL_LOADERS``.
+Ties rank by class name ascending.
 """
 
 from __future__ import annotations
 
+import importlib
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 from pyspark import SparkFiles
@@ -40,17 +47,9 @@ class PooledLinearModel:
         self._name_rank = np.empty(len(self.classes), dtype=np.int64)
         self._name_rank[order] = np.arange(len(self.classes))
 
-    @classmethod
-    def from_dict(cls, d: dict) -> PooledLinearModel:
-        return cls(d["classes"], d["weights"], d["bias"], d.get("pooling", "floor_mean"))
-
-    def to_dict(self) -> dict:
-        return {"kind": "pooled_linear", "classes": self.classes, "weights": self.weights.tolist(),
-                "bias": self.bias.tolist(), "pooling": self.pooling}
-
     def save(self, path: str) -> str:
         with open(path, "w") as fh:
-            json.dump(self.to_dict(), fh)
+            json.dump({"classes": self.classes, "weights": self.weights.tolist(), "bias": self.bias.tolist(), "pooling": self.pooling}, fh)
         return path
 
     def pooled(self, images: Sequence[np.ndarray]) -> np.ndarray:
@@ -75,20 +74,28 @@ class PooledLinearModel:
         return out
 
 
-MODEL_LOADERS = {"pooled_linear": PooledLinearModel.from_dict}
-_LOADED: dict[str, object] = {}
+def load_pooled_linear(path: str) -> PooledLinearModel:
+    with open(path) as fh:
+        spec = json.load(fh)
+    return PooledLinearModel(spec["classes"], spec["weights"], spec["bias"], spec.get("pooling", "floor_mean"))
+
+
+#: Loader of the bundled model format.
+POOLED_LINEAR = f"{__name__}:load_pooled_linear"
+
+
+def named_function(name: str) -> Callable:
+    """The function that ``module:function`` names."""
+    module, _, function = name.partition(":")
+    if not function:
+        raise ValueError(f"{name!r} names no function; write 'module:function'")
+    return getattr(importlib.import_module(module), function)
 
 
-def load_model(path: str):
-    """Load (and cache per worker process) a model file."""
-    key = f"{path}:{os.path.getmtime(path)}"
-    model = _LOADED.get(key)
-    if model is None:
-        with open(path) as fh:
-            spec = json.load(fh)
-        model = MODEL_LOADERS[spec["kind"]](spec)
-        _LOADED[key] = model
-    return model
+@lru_cache(maxsize=2)
+def load_model(path: str, loader: str = POOLED_LINEAR):
+    """Load a model file, once per worker process."""
+    return named_function(loader)(path)
 
 
 def ship_model(spark, model_path: str) -> str:
@@ -118,7 +125,7 @@ def ship_model(spark, model_path: str) -> str:
 
 def rank_images(
     df: DataFrame, model_path: str, batch_size: int = 64, image_col: str = "image", output_col: str = "classes",
-    keep_invalid: bool = False,
+    keep_invalid: bool = False, loader: str = POOLED_LINEAR,
 ) -> DataFrame:
     """Add ``classes`` (names ranked best first) for each decodable image.
 
@@ -131,7 +138,7 @@ def rank_images(
     name = ship_model(df.sparkSession, model_path)
 
     def batch_fn(images):
-        model = load_model(SparkFiles.get(name))
+        model = load_model(SparkFiles.get(name), loader)
         ranked = model.rank(model.predict(images))
         return [[(None, {output_col: r})] for r in ranked]
 

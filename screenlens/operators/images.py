@@ -9,12 +9,13 @@ never builds one huge batch.
 Images use Spark's image struct ``(origin, height, width, nChannels, mode,
 data)`` with row-major pixels in blue, green, red order. Rows whose bytes did
 not decode (height -1) cannot be transformed and are left out by the pixel
-operators; ``invalid_images`` lists them for quarantine.
+operators.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,11 +67,6 @@ def is_valid_image(image_col: str = "image") -> Column:
     return F.col(image_col).isNotNull() & (F.col(f"{image_col}.height") > 0)
 
 
-def invalid_images(df: DataFrame, image_col: str = "image") -> DataFrame:
-    """Rows whose bytes did not decode, for a quarantine listing."""
-    return df.where(~is_valid_image(image_col)).drop(image_col)
-
-
 def encode_images(df: DataFrame, image_col: str = "image", out_col: str = "encoded", fmt: str = "jpeg", quality: int = 75) -> DataFrame:
     """Encode images to JPEG (default quality 75) or a lossless format such as PNG, in the JVM."""
     register_codecs(df.sparkSession)
@@ -113,49 +109,27 @@ def mirror_array(a: np.ndarray) -> np.ndarray:
     return a[:, ::-1, :]
 
 
-_ROTATION_MAPS: dict[tuple[int, int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-
-
-def _rotation_map(w: int, h: int, degrees: int):
-    key = (w, h, degrees)
-    hit = _ROTATION_MAPS.get(key)
-    if hit is not None:
-        return hit
-    y, x = np.mgrid[0:h, 0:w]
-    f = (w + h - 1) // 2  # Python's // is a true floor, also for negative values
-    g = (h - w + 1) // 2
-    k = (w - h + 1) // 2
-    if degrees == 0:
-        sx, sy = x, y
-    elif degrees == 90:
-        sx, sy = f - y, x + g
-    elif degrees == 180:
-        sx, sy = w - 1 - x, h - 1 - y
-    elif degrees == 270:
-        sx, sy = y + k, f - x
-    else:
-        raise ValueError("degrees must be 0, 90, 180 or 270")
-    valid = (sx >= 0) & (sx < w) & (sy >= 0) & (sy < h)
-    hit = (valid, sy[valid], sx[valid])
-    if len(_ROTATION_MAPS) < 4096:
-        _ROTATION_MAPS[key] = hit
-    return hit
-
-
 def rotate_array(a: np.ndarray, degrees: int, expand: bool = False) -> np.ndarray:
     """Counter-clockwise rotation about the centre on the original canvas, padding with black.
 
     With ``expand`` the canvas turns with the image (width and height swap at
     90 and 270 degrees), so nothing is cropped.
     """
+    if degrees not in (0, 90, 180, 270):
+        raise ValueError("degrees must be 0, 90, 180 or 270")
     h, w = a.shape[:2]
-    if expand:
-        return np.rot90(a, degrees // 90)
-    if degrees == 0:
-        return a
-    valid, sy, sx = _rotation_map(w, h, degrees)
+    turned = np.rot90(a, degrees // 90)
+    if expand or degrees in (0, 180):
+        return turned
+    # Where the canvas starts on the turned image; the centre's rounding depends on the direction.
+    if degrees == 90:
+        top, left = w - 1 - (w + h - 1) // 2, (h - w + 1) // 2
+    else:
+        top, left = (w - h + 1) // 2, h - 1 - (w + h - 1) // 2
     out = np.zeros_like(a)
-    out[valid] = a[sy, sx]
+    rows = slice(max(0, -top), min(h, w - top))
+    columns = slice(max(0, -left), min(w, h - left))
+    out[rows, columns] = turned[rows.start + top : rows.stop + top, columns.start + left : columns.stop + left]
     return out
 
 
@@ -166,18 +140,15 @@ def variant_array(a: np.ndarray, k: int) -> np.ndarray:
     return rotate_array(a, 90 * (k // 2))
 
 
-_WEIGHTS: dict[int, np.ndarray] = {}
+@lru_cache(maxsize=4)
+def _weights(size: int) -> np.ndarray:
+    return np.arange(1, size + 1, dtype=np.int64)
 
 
 def pixel_checksum(a: np.ndarray) -> int:
     """Sum of v * (offset + 1) over the row-major B, G, R bytes; tells flips apart."""
     flat = np.ascontiguousarray(a).reshape(-1)
-    w = _WEIGHTS.get(flat.size)
-    if w is None:
-        w = np.arange(1, flat.size + 1, dtype=np.int64)
-        if len(_WEIGHTS) < 1024:
-            _WEIGHTS[flat.size] = w
-    return int(np.dot(flat.astype(np.int64), w))
+    return int(np.dot(flat.astype(np.int64), _weights(flat.size)))
 
 
 def channel_means(a: np.ndarray) -> tuple[float, float, float, float]:

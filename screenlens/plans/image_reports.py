@@ -17,9 +17,10 @@ from screenlens.session import register_codecs
 from screenlens.tables import read_table
 
 
-def _decoded(spark: SparkSession, tables_dir: str, drop_invalid: bool = True) -> DataFrame:
+def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded images; the pixel operators leave out what did not decode, so no filter decodes it once more."""
     files = read_table(spark, tables_dir, "image_files").select("path", "length", "content")
-    return I.decode_images(files, drop_invalid=drop_invalid).drop("content")
+    return I.decode_images(files).drop("content")
 
 
 def _with_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def encode_images(spark: SparkSession, tables_dir: str, fmt: str = "jpeg", quali
     """Normalised images encoded to JPEG (or PNG), decoded again and measured."""
     norm = I.normalize_channels(_decoded(spark, tables_dir).select("path", "image"))
     enc = I.encode_images(norm, fmt=fmt, quality=quality).select("path", "encoded")
-    again = I.decode_images(enc, content_col="encoded", drop_invalid=True).select("path", "image")
+    again = I.decode_images(enc, content_col="encoded").select("path", "image")
     dims = again.select("path", "image", F.col("image.width").alias("width"), F.col("image.height").alias("height"))
     means = I.image_channel_means(dims)
     return means.select("path", "width", "height", "mean_b", "mean_g", "mean_r")
@@ -65,7 +66,7 @@ def encode_images(spark: SparkSession, tables_dir: str, fmt: str = "jpeg", quali
 
 def image_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images per class folder and stored shape (-1 for undecodable or empty files)."""
-    d = I.image_shapes(_decoded(spark, tables_dir, drop_invalid=False))
+    d = I.image_shapes(_decoded(spark, tables_dir))
     return (
         d.select(folder("path").alias("folder"), "width", "height", "n_channels", "length")
         .groupBy("folder", "width", "height", "n_channels")
@@ -77,7 +78,7 @@ def approx_brightness_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     """Per label: exact image count and approximate quartiles of the mean pixel value."""
     files = read_table(spark, tables_dir, "image_files").select("path", "content")
     labelled = files.select("path", "content", folder_label("path").alias("label")).where(F.col("label").isNotNull())
-    dec = I.decode_images(labelled, drop_invalid=True).select("label", "image")
+    dec = I.decode_images(labelled).select("label", "image")
     bright = I.image_channel_means(dec).select("label", "brightness")
     q = F.percentile_approx("brightness", [0.25, 0.5, 0.75], accuracy)
     return (

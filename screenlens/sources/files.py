@@ -3,8 +3,8 @@
 Reading uses Spark's ``binaryFile`` source, which lists in parallel, skips
 hidden names (``_x``, ``.x``) and empty files, and reads ``content`` only when a
 later operator uses it. Writing uses a Python data source whose tasks write
-each row to its own path through one filesystem client per task, replacing
-files atomically so that retried tasks leave the same files.
+each row to its own path through one filesystem client per task, so that
+retried tasks leave the same files.
 """
 
 from __future__ import annotations
@@ -12,16 +12,19 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from screenlens.functions.paths import rebase
-from screenlens.operators.images import decode_images
+from screenlens.operators.images import MAX_BATCH_BYTES, decode_images
 from screenlens.session import ship_package
 
 #: Default glob of the image tree: bucket, split folder, class folder, file.
@@ -142,107 +145,107 @@ def scan_images(
 # --------------------------------------------------------------------------- writing
 
 
+#: Schemes of stores where a file becomes visible whole when its upload ends, so that it needs no rename.
+OBJECT_STORES = {"s3", "gs", "gcs", "abfs", "abfss"}
+
+
 @dataclass
 class FilesWritten(WriterCommitMessage):
     count: int
 
 
-class _Client:
-    """One filesystem client per task; atomic replace for local and HDFS paths."""
+class FileClient:
+    """Reads and writes whole files by their address, over one connection per scheme and host.
+
+    Names are used as they are stored: spaces and ``%`` need no escapes. A new
+    file appears whole. On local disks and object stores a file that exists is
+    replaced at once; HDFS has no such call, so there it is rewritten in place.
+    """
 
-    def __init__(self):
-        self._fs = {}
+    def __init__(self, connect: Callable[[str], tuple[pafs.FileSystem, str]] = pafs.FileSystem.from_uri):
+        self._connect = connect
+        self._connections: dict[str, tuple[pafs.FileSystem, str]] = {}
 
-    def write(self, target: str, data: bytes) -> None:
+    def find(self, target: str) -> tuple[pafs.FileSystem, str]:
+        """The filesystem that holds ``target``, and its path there."""
         local = _local_path(target)
         if local is not None:
-            if not os.path.isabs(local):
-                raise ValueError(f"refusing to write a relative path: {target!r}")
-            parent = os.path.dirname(local)
-            os.makedirs(parent, exist_ok=True)
-            tmp = os.path.join(parent, f".{os.path.basename(local)[:80]}.tmp-{uuid.uuid4().hex}")
-            with open(tmp, "wb") as fh:
-                fh.write(data)
-            os.replace(tmp, local)
-            return
-        from pyarrow import fs as pafs
-
-        scheme = target.split("://", 1)[0]
-        uri = "s3://" + target.split("://", 1)[1] if scheme in ("s3a", "s3n") else target
-        fs, path = pafs.FileSystem.from_uri(uri)
-        key = type(fs).__name__
-        fs = self._fs.setdefault(key, fs)
-        # Object stores make a PUT visible whole on close; no rename needed.
-        with fs.open_output_stream(path) as out:
+            return self._connections.setdefault("file", (pafs.LocalFileSystem(), ""))[0], local
+        scheme, _, rest = target.partition("://")
+        host, _, key = rest.partition("/")
+        root = f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{host}"
+        if root not in self._connections:
+            self._connections[root] = self._connect(root)
+        fs, base = self._connections[root]
+        return fs, f"{base.rstrip('/')}/{key}"
+
+    def write(self, target: str, data: bytes) -> None:
+        fs, path = self.find(target)
+        local = fs.type_name == "local"
+        if local and not os.path.isabs(path):
+            raise ValueError(f"refusing to write a relative path: {target!r}")
+        in_place = fs.type_name in OBJECT_STORES or (not local and fs.get_file_info(path).type == pafs.FileType.File)
+        parent, _, name = path.rpartition("/")
+        written = path if in_place else f"{parent}/.{name[:80]}.tmp-{uuid.uuid4().hex}"
+        if not in_place:
+            fs.create_dir(parent)
+        with fs.open_output_stream(written) as out:
             out.write(data)
+        if not in_place:
+            fs.move(written, path)
 
     def read(self, target: str) -> bytes | None:
-        local = _local_path(target)
-        if local is not None:
-            try:
-                with open(local, "rb") as fh:
-                    return fh.read()
-            except FileNotFoundError:
-                return None
-        from pyarrow import fs as pafs
-
-        scheme = target.split("://", 1)[0]
-        uri = "s3://" + target.split("://", 1)[1] if scheme in ("s3a", "s3n") else target
-        fs, path = pafs.FileSystem.from_uri(uri)
+        """The file's bytes; None when there is no such file."""
+        fs, path = self.find(target)
         try:
-            with fs.open_input_stream(path) as fh:
+            with fs.open_input_file(path) as fh:
                 return fh.read()
         except FileNotFoundError:
             return None
 
 
+def with_content(batch: pa.RecordBatch, contents: Iterable[bytes | None]) -> Iterator[pa.RecordBatch]:
+    """The batch with a ``content`` column, cut into pieces whenever about 64 MB have been read."""
+    start, held, size = 0, [], 0
+    for stop, content in enumerate(contents, 1):
+        held.append(content)
+        size += len(content or b"")
+        if size >= MAX_BATCH_BYTES or stop == batch.num_rows:
+            yield batch.slice(start, stop - start).append_column("content", pa.array(held, pa.binary()))
+            start, held, size = stop, [], 0
+
+
 class FileTreeWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict):
-        self.path_col = options.get("path_col", "path")
-        self.content_col = options.get("content_col", "content")
+    def __init__(self, options: dict, client: Callable[[], FileClient] = FileClient):
         self.from_prefix = options.get("rebase_from")
         self.to_prefix = options.get("rebase_to")
         self.reject_dir = options.get("reject_dir")
+        self.client = client
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> FilesWritten:
-        client = _Client()
-        n = 0
-        rejects: list[str] = []
-        reject_lengths: list = []
+        client = self.client()
+        count = 0
+        rejects: list[tuple[str | None, int | None]] = []
         for batch in iterator:
-            paths = batch.column(self.path_col).to_pylist()
-            contents = batch.column(self.content_col)
-            has_rejects = self.reject_dir and "reject" in batch.schema.names
-            reject = batch.column("reject").to_pylist() if has_rejects else None
-            reject_len = batch.column("reject_length").to_pylist() if has_rejects else None
-            for i, p in enumerate(paths):
-                if p is None:
-                    if reject is not None and reject[i] is not None:
-                        rejects.append(reject[i])
-                        reject_lengths.append(reject_len[i])
-                    continue
-                data = contents[i].as_py()
-                client.write(map_root(p, self.from_prefix, self.to_prefix), data if data is not None else b"")
-                n += 1
+            contents = batch["content"]
+            for i, path in enumerate(batch["path"].to_pylist()):
+                if path is not None and contents[i].is_valid:
+                    client.write(map_root(path, self.from_prefix, self.to_prefix), contents[i].as_py())
+                    count += 1
+                elif self.reject_dir:
+                    rejects.append((batch["reject"][i].as_py(), batch["reject_length"][i].as_py()))
         if rejects:
-            self._write_rejects(rejects, reject_lengths)
-        return FilesWritten(n)
+            self._write_rejects(client, rejects)
+        return FilesWritten(count)
 
-    def _write_rejects(self, paths: list[str], lengths: list) -> None:
+    def _write_rejects(self, client: FileClient, rejects: list[tuple[str | None, int | None]]) -> None:
         """This task's rejected rows as one Parquet file, named by partition so a retry replaces it."""
-        import pyarrow.parquet as pq
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        part = f"part-{ctx.partitionId():05d}" if ctx is not None else f"part-{uuid.uuid4().hex}"
-        table = pa.table({"path": pa.array(paths, pa.string()), "length": pa.array(lengths, pa.int64())})
-        local = _local_path(self.reject_dir.rstrip("/") + f"/{part}.parquet")
-        if local is None:
-            raise ValueError("rejected rows need a local or mounted reject folder")
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        tmp = os.path.join(os.path.dirname(local), f".{part}.tmp-{uuid.uuid4().hex}")
-        pq.write_table(table, tmp)
-        os.replace(tmp, local)
+        context = TaskContext.get()
+        part = f"part-{context.partitionId():05d}" if context else f"part-{uuid.uuid4().hex}"
+        paths, lengths = zip(*rejects)
+        buffer = pa.BufferOutputStream()
+        pq.write_table(pa.table({"path": pa.array(paths, pa.string()), "length": pa.array(lengths, pa.int64())}), buffer)
+        client.write(f"{self.reject_dir.rstrip('/')}/{part}.parquet", buffer.getvalue().to_pybytes())
 
 
 class FileTreeSource(DataSource):
@@ -271,14 +274,14 @@ def write_files(
     rebase_to: tuple[str, str] | None = None,
     reject_dir: str | None = None,
 ) -> None:
-    """Write each row's bytes to its own file at its path, overwriting atomically.
+    """Write each row's bytes to its own file at its path, overwriting (see :class:`FileClient`).
 
     ``rebase_to=(prefix, root)`` writes paths that start with ``prefix`` under
     ``root`` instead (``("s3a://", "/mnt/copy/")`` puts ``s3a://b/k`` at
-    ``/mnt/copy/b/k``). With ``reject_dir``, rows whose path is NULL and whose
-    ``reject`` column names a source are written there as Parquet rows
-    ``(path, length)`` (from ``reject`` and ``reject_length``), so one pass
-    both writes the good outputs and lists what could not be written.
+    ``/mnt/copy/b/k``). A row whose path or bytes are NULL gives no file. With
+    ``reject_dir``, such rows are written there as Parquet rows ``(path,
+    length)``, taken from the columns ``reject`` and ``reject_length``, so one
+    pass both writes the good outputs and lists what could not be written.
     """
     _register(df.sparkSession)
     cols = [F.col(path_col).alias("path"), F.col(content_col).alias("content")]
@@ -296,18 +299,17 @@ def write_files(
 def read_files(df: DataFrame, path_col: str = "path", rebase_to: tuple[str, str] | None = None) -> DataFrame:
     """Read each row's file directly by path (empty and hidden files included): adds ``content``.
 
-    A missing file gives NULL content.
+    A missing file gives NULL content. Batches are cut at about 64 MB of file bytes.
     """
     ship_package(df.sparkSession)
     prefix, root = rebase_to if rebase_to else (None, None)
     root = root.rstrip("/") + "/" if root else None
-    out_schema = df.select("*", F.lit(b"").cast("binary").alias("content")).schema
+    out_schema = df.select("*", F.lit(None).cast("binary").alias("content")).schema
 
     def run(batches):
-        client = _Client()
+        client = FileClient()
         for batch in batches:
             paths = batch.column(path_col).to_pylist()
-            data = [client.read(map_root(p, prefix, root)) if p is not None else None for p in paths]
-            yield batch.append_column("content", pa.array(data, pa.binary()))
+            yield from with_content(batch, (client.read(map_root(p, prefix, root)) if p is not None else None for p in paths))
 
     return df.mapInArrow(run, out_schema)

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,8 @@ JDBC_BATCH_SIZE = 10000
 JDBC_CONNECTIONS = 16
 #: Connection limit of the database; writers stay below it.
 JDBC_CONNECTION_LIMIT = 100
+#: Schemes of object stores that rename a folder by copying its files.
+COPYING_STORES = {"s3", "s3a", "s3n", "gs", "wasb", "wasbs"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,40 +53,39 @@ def batch_committed(spark: SparkSession, folder: str, batch_id: str | int) -> bo
 
 
 def append_batch(df: DataFrame, folder: str, batch_id: str | int) -> bool:
-    """Append ``df`` as batch ``batch_id``; returns False (and writes nothing) if it was already committed.
-
-    The directory rename is atomic on HDFS and POSIX filesystems; on object
-    stores without atomic rename use a table format with a transaction log.
-    """
+    """Append ``df`` as batch ``batch_id``; returns False (and adds nothing) if it was already committed."""
     spark = df.sparkSession
-    folder = folder.rstrip("/")
-    batch_id = str(batch_id)
-    fs, final = _fs(spark, f"{folder}/batch={batch_id}")
-    if fs.exists(final):
+    if batch_committed(spark, folder, batch_id):
         return False
-    staging = f"{folder}/_staging/batch={batch_id}-{os.urandom(6).hex()}"
-    df.write.mode("error").parquet(staging)
-    _, staged = _fs(spark, staging)
-    fs.mkdirs(final.getParent())
-    if not fs.rename(staged, final):
-        if fs.exists(final):
-            return False
-        raise OSError(f"could not commit batch {batch_id} into {folder}")
-    return True
+    staged = staging_dir(folder, f"batch={batch_id}")
+    df.write.mode("error").parquet(staged)
+    return commit_staged(spark, staged, folder, batch_id)
 
 
 def commit_staged(spark: SparkSession, staged_dir: str, folder: str, batch_id: str | int) -> bool:
-    """Move an already written directory into ``folder`` as batch ``batch_id`` (atomic rename)."""
-    folder = folder.rstrip("/")
-    fs, final = _fs(spark, f"{folder}/batch={batch_id}")
+    """Move an already written directory into ``folder`` as batch ``batch_id``.
+
+    The rename fails when the batch exists, so of several writers with one
+    batch id exactly one succeeds; the others get False. Object stores copy
+    instead of renaming, so readers could see a part of a batch: their folders
+    are refused.
+    """
+    fs, final = _fs(spark, f"{folder.rstrip('/')}/batch={batch_id}")
+    scheme = fs.getUri().getScheme()
+    if scheme in COPYING_STORES:
+        raise ValueError(f"{folder}: {scheme} has no atomic rename; keep result folders on HDFS or a mounted disk")
     if fs.exists(final):
         return False
-    _, staged = _fs(spark, staged_dir)
     fs.mkdirs(final.getParent())
-    if not fs.rename(staged, final):
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    no_overwrite = spark._sc._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        context.rename(fs.makeQualified(hadoop.Path(staged_dir)), fs.makeQualified(final), no_overwrite)
+    except Py4JJavaError:
         if fs.exists(final):
             return False
-        raise OSError(f"could not commit batch {batch_id} into {folder}")
+        raise
     return True
 
 

@@ -242,11 +242,11 @@ def test_command_line_classify_and_report(spark, workdir, data_root, capsys):
 def test_end_to_end_pipeline_fit_and_scoring(spark, workdir):
     from screenlens.models.classifier import fit_classifier, score_with_model
     from screenlens.plans.model_jobs import labelled_images
-    from screenlens.sources.files import scan_images
+    from screenlens.sources.files import scan_binary_files
 
     tree = os.path.join(workdir, "tree")
     png_tree(spark, tree)
-    imgs = labelled_images(scan_images(spark, f"{tree}/*/*/*/*.jpeg", alias=(tree, "s3a://")))
+    imgs = labelled_images(scan_binary_files(spark, f"{tree}/*/*/*/*.jpeg", alias=(tree, "s3a://")))
     model = fit_classifier(imgs.where("split = 'train'"))
     scored = score_with_model(imgs.where("split = 'test'"), model).collect()
     assert len(scored) == 12
