@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--glob", default="s3a://*/*-jpg/*/*.jpeg")
     c.add_argument("--results", required=True)
     c.add_argument("--classifier", default="path", help="'path', a ranking model file (.json) or a saved model folder")
+    c.add_argument("--loader", help="module:function that loads the model file named by --classifier")
     c.add_argument("--quarantine")
     c.add_argument("--run-id")
     c.add_argument("--seed", type=int, default=0)
@@ -60,7 +61,9 @@ def main(argv: list[str] | None = None) -> int:
         from screenlens.plans.classification import RankingClassifier, classification_job, run_results
 
         classifier = args.classifier
-        if classifier.endswith(".json"):
+        if args.loader:
+            classifier = RankingClassifier(classifier, loader=args.loader)
+        elif classifier.endswith(".json"):
             classifier = RankingClassifier(classifier)
         elif classifier != "path":
             from pyspark.ml import PipelineModel

@@ -37,7 +37,12 @@ def test_waves_resume_without_gaps_or_repeats(spark, workdir):
     glob = f"{tree}/*/*-jpg/*/*.jpeg"
     run = C.classification_job(spark, results, glob, alias=(tree, "s3a://"), only_waves=[0, 1, 2])
     partial = C.run_results(spark, results, run).count()
+    # A start that stopped while it wrote wave 4 left rows that were never committed.
+    left = f"{results}/_staging/{run}-all/wave=4"
+    spark.createDataFrame([("left over", True)], "id string, crystal boolean").write.parquet(left)
+    parts = {n for n in os.listdir(left) if n.endswith(".parquet")}
     C.classification_job(spark, results, glob, alias=(tree, "s3a://"), run_id=run)
+    assert not any(parts & set(names) for _, _, names in os.walk(results))
     rows = C.run_results(spark, results, run).collect()
     assert partial < len(PATHS)
     assert sorted(r.id for r in rows) == sorted(PATHS)
