@@ -2,7 +2,7 @@
 
 For each kind a regular expression proposes matches and a validator, such as
 Luhn's or the mod-97 checksum, confirms them; words just before a match raise
-its score. Mail and IP addresses, card and phone numbers count whenever they
+its score, also when other matches stand between. Mail and IP addresses, card and phone numbers count whenever they
 are valid; the other kinds need a minimum score. The patterns never retry
 within a run of characters, so their time is linear in the text.
 """
@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 #: Characters before a match in which context words count, and what they add to its score.
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.4
+#: Signs of an international bank account number in each country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, countries in IBAN_LENGTHS.items())
 #: Matches below this score are no personal data.
 MIN_SCORE = 0.5
 #: Spans are gathered in blocks of this many, so that long lists are not copied for each new span.
@@ -67,19 +75,27 @@ KINDS = (
     Kind("ip", ".", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", is_ip, "ip|address|server|host", 0.6),
     Kind("card", "", r"[0-9](?:[\x20-]?[0-9])++", passes_luhn, "card|credit|visa|payment", 0.6),
     Kind("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.size(_digits(m)).between(9, 15), "phone|tel|call|mobile|fax", 0.6),
-    Kind("iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", passes_mod97, "iban|account|bank", 0.6),
+    Kind("iban", "", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", passes_mod97, "iban|account|bank", 0.6),
     Kind("ssn", "-", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000"), "ssn|social security", 0.2),
 )
 
 
+def _after_context(kind: Kind) -> str:
+    """The kind's pattern; its first group is the context word that stands in the text before a match, if any."""
+    any_sign = "[\\s\\S\U00010000]"  # with a sign beyond U+FFFF in the pattern, Java counts code points in a lookbehind
+    words = "|".join(f"{word}{any_sign}{{0,{CONTEXT_CHARS - len(word)}}}" for word in kind.context.split("|"))
+    return rf"(?={kind.pattern})(?:(?<=(\b(?i:{words})))|){kind.pattern}"
+
+
 def _pieces(text: str, kind: Kind) -> Column:
     """The text cut at the pattern's matches: ``(gap, match, found)``; the last piece has no match."""
     may_match = F.contains(F.col(text), F.lit(kind.sign)) if kind.sign else F.lit(True)
-    matches = F.when(may_match, F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
+    extracted = lambda pattern, group: F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    matches = F.when(may_match, F.arrays_zip(extracted(kind.pattern, 0).alias("match"), extracted(_after_context(kind), 1).alias("context")))
 
-    def piece(gap: Column, match: Column) -> Column:
-        near = F.lower(F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(rf"\b(?:{kind.context})")
-        score = F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
+    def piece(gap: Column, found_match: Column) -> Column:
+        match = found_match["match"]
+        score = F.lit(kind.score) + F.when(found_match["context"] != "", CONTEXT_SCORE).otherwise(0.0)
         found = F.when(match.isNull(), False).otherwise(kind.valid(match) & (score >= MIN_SCORE))
         return F.struct(gap.alias("gap"), match.alias("match"), found.alias("found"), score.alias("score"))
 

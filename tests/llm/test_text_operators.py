@@ -149,6 +149,21 @@ def test_personal_data_is_found_and_masked(spark):
     assert "[CARD] or 4111 1111 1111 1112" in masked.where("doc_id = 1").first().text
 
 
+@pytest.mark.parametrize("text, expected", [
+    # Made-up social security numbers; the account numbers are published examples.
+    ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ["DE89 3704 0044 0532 0130 00"]),
+    ("NO93 8601 1117 947 2024 or GB82WEST12345698765432 EUR 100", ["NO93 8601 1117 947", "GB82WEST12345698765432"]),
+    ("SSN 123-45-6789, 234-56-7890", ["123-45-6789", "234-56-7890"]),
+    ("SSN " + "\U0001F600" * 30 + " 123-45-6789", ["123-45-6789"]),
+    ("SSN " + "-" * 36 + " 123-45-6789; 234-56-7890", []),
+])
+def test_numbers_are_found_beside_other_words_and_numbers(spark, text, expected):
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    found = personal_data.find_personal_data(docs).first().spans
+    assert [text[s.start : s.end] for s in found if s.kind in ("iban", "ssn")] == expected
+    assert not any(number in personal_data.mask_personal_data(docs).first().text for number in expected)
+
+
 def test_repair_takes_the_cheapest_way():
     # Made-up chat turns.
     assert chat.repair_roles([("user", "a"), ("user", "b"), ("assistant", "c")]) == (1.0, [("user", "a\nb"), ("assistant", "c")])
