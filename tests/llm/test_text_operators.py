@@ -180,6 +180,24 @@ def test_conversations_become_legal(spark):
         assert all(b in chat.LEGAL[a] for a, b in zip(roles, roles[1:])) and roles[-1] == "assistant"
 
 
+def test_long_conversations_are_repaired_as_a_whole(spark, monkeypatch):
+    monkeypatch.setattr(chat, "SECTION_TURNS", 7)
+    # Made-up chat turns; the first conversation is legal as it is.
+    roles = {0: ["system", *["user", "assistant"] * 15]} | {c: random.Random(c).choices(["user", "assistant", "system", None, "bot"], k=10 * c) for c in range(1, 9)}
+    roles[None] = ["user"] * 30
+    rows = [(c, t, r, f"{c}.{t}") for c, own in roles.items() for t, r in enumerate(own)]
+    found = chat.format_conversations(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).orderBy("section").collect()
+    for c, own in roles.items():
+        cost, _ = chat.repair_roles([(r, f"{c}.{t}") for t, r in enumerate(own)])
+        parts = [row for row in found if row.conv_id == c]
+        assert len(parts) == -(-len(own) // 7) and sum(p.cost for p in parts) == cost
+        whole = re.findall(r"<\|(\w+)\|>\n(.*?)<\|end\|>\n", "".join(p.text for p in parts), re.S)
+        marks = [None, *(role for role, _ in whole)]
+        assert all(b in chat.LEGAL[a] for a, b in zip(marks, marks[1:])) and marks[-1] == "assistant"
+        assert [t for _, text in whole for t in text.split("\n") if t] == [f"{c}.{t}" for t in range(len(own))]
+    assert sum(row.cost for row in found if row.conv_id == 0) == 0
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     table, fewer = sharding.lookup_table(names, 1009), sharding.lookup_table(names[:-1], 1009)
