@@ -5,8 +5,8 @@ Content-defined triggers cut every text into phrases: runs of neighbouring
 equal places, so phrases are only compared with those of the same trigger, and
 the distinct ones form a dictionary that is much smaller than a repetitive
 corpus. A phrase that occurs before is a repeat as a whole. Only dictionary
-phrases with rivals of the same trigger have their suffixes compared, by the
-first 100 bytes, the only part of the suffix order that matters here. Copies of
+phrases with rivals of the same trigger have their windows compared, by hash;
+no suffixes are sorted, as only equal windows matter here. Copies of
 whole texts are set aside first.
 """
 
