@@ -5,8 +5,9 @@ of text byte by byte. A run of tokens is a correct encoding exactly when every
 adjacent pair is one (merging the joined bytes of the pair gives the pair
 back), so at each byte only one run of finished tokens is possible, plus a few
 tokens still being read. A state of the transducer is that set of
-possibilities; what they have in common is emitted at once, and as tokens have
-a bounded length, so has the lookahead. States and their transitions are made
+possibilities. The token that ends at each byte is noted while reading, and a walk
+back from the end of the piece picks those of the encoding, so memory grows with
+the piece, by one entry a byte. States and their transitions are made
 when a text first needs them.
 """
 
