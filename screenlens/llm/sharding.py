@@ -14,6 +14,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from screenlens.session import work_dir
 
 #: Slots of the table, a prime; about a hundred per shard keep the load even to one percent.
 SLOTS = 65_537
@@ -58,6 +61,9 @@ def write_shards(docs: DataFrame, shards: list[str], path: str, files_per_shard:
 
 
 def shard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Slot and shard of each document, with its length for balance checks."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "n_chars")
-    return assign_shards(docs, [f"shard-{i:05d}" for i in range(SHARDS)])
+    """Write all documents to shards; their slots and shards as read back, with their lengths for balance checks."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    path = work_dir(spark, "shards")
+    write_shards(docs, [f"shard-{i:05d}" for i in range(SHARDS)], path)
+    written = T.StructType([*docs.schema, T.StructField("slot", T.IntegerType()), T.StructField("shard", T.StringType())])
+    return spark.read.schema(written).parquet(path).select("doc_id", "n_chars", "slot", "shard")

@@ -207,6 +207,19 @@ def test_shards_are_even_and_stable(spark):
     assert placed.count() == 3 and placed.where("doc_id = 1").select("shard").distinct().count() == 1
 
 
+def test_whole_documents_are_written_to_their_shards(spark, workdir):
+    rows = [(i, f"text {i}", 6) for i in range(200)] + [(None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars int")
+    docs.write.parquet(f"{workdir}/documents.parquet")
+    placed = {r.doc_id: (r.slot, r.shard) for r in sharding.assign_shards(docs, [f"shard-{i:05d}" for i in range(sharding.SHARDS)]).collect()}
+    report = sharding.shard_report(spark, workdir)
+    assert {r.doc_id: (r.slot, r.shard) for r in report.collect()} == placed and report.count() == len(rows)
+    folders = {os.path.dirname(os.path.dirname(f)) for f in report.inputFiles()}
+    assert len(folders) == 1
+    stored = spark.read.parquet(folders.pop())
+    assert sorted(map(tuple, stored.select("doc_id", "text", "n_chars").collect()), key=str) == sorted(rows, key=str)
+
+
 def test_quality_separates_held_out_texts(spark):
     rnd = random.Random(4)
     words = ["".join(rnd.choice("aeioustrn") for _ in range(rnd.randint(2, 8))) for _ in range(300)]
