@@ -172,7 +172,8 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary) -> list[np.ndarray]:
     total = max(1, vocabulary.counts[vocabulary.tokens == END_HASH].sum())
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < min(0.1, START_TEXTS / total) * 1_000_000
     start = Network(vocabulary.class_counts)
-    for row in texts.where(chosen).select("text").toLocalIterator():
+    few = cut_lineage(texts.where(chosen).select("text"))  # all partitions are searched at once
+    for row in few.coalesce(1).toLocalIterator():
         start.read(vocabulary.classes_of(_tokens(row.text)))
     start.read(None)
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, start))

@@ -114,6 +114,15 @@ def test_base_scores_equal_word_counts_and_the_network_is_normalised(docs):
     assert (10.0 ** (first[3] + second[7] - sums[3, 7])).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_texts_for_the_start_network_are_sought_in_parallel(spark, docs):
+    texts = docs.select("doc_id", "text").repartition(24)
+    vocabulary = language_model.build_vocabulary(language_model.count_tokens(texts))
+    spark.sparkContext.setJobGroup("start network", "")
+    language_model.train_network(texts, vocabulary)
+    spark.sparkContext.setJobGroup("others", "")
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("start network")) < 24
+
+
 def test_vectors_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL", 20)
     monkeypatch.setattr(embeddings, "BLOCK", 16)
