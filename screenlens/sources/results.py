@@ -42,6 +42,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, so that it can be read even when no job writes a file there."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def new_batch_id(label: str) -> str:
     """A fresh batch id for one run of a job."""
     return f"{label}-{uuid.uuid4().hex[:12]}"
