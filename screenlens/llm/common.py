@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlens.session import cut_lineage, ship_package
@@ -46,6 +46,17 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(ids, "doc_id", how).select(*docs.columns)
 
 
+def numbered(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:
+    """Add each row's place in this order, from 0: its place in its sorted partition plus the sizes of those before."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+    ordered = cut_lineage(ordered)
+    part, within = F.shiftright(name, 33), F.col(name).bitwiseAND((1 << 33) - 1)
+    before = F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = ordered.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"))  # one row per partition
+    starts = F.broadcast(sizes.select("part", F.coalesce(before, F.lit(0)).alias("start")))
+    return ordered.join(starts, part == F.col("part")).withColumn(name, within + F.col("start")).drop("part", "start")
+
+
 def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Few links that connect the same ids as a matrix of links does: each linked id with the smallest it reaches there."""
     rows, columns = left.copy(), right.copy()
