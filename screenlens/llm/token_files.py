@@ -15,8 +15,10 @@ tasks grow with the corpus.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -43,6 +45,7 @@ SAMPLE = 256
 KNOWN_WORDS = 250_000
 LONGEST_KNOWN = 64
 END_ID = 0
+_BEFORE_WORD = re.compile(r" (?=\S)")
 _LIST = struct.Struct("<QBQ")
 _HEADER = struct.Struct("<4sBQQqQQ")
 _MAGIC = b"IDS1"
@@ -129,24 +132,30 @@ class WordEncoder(dict):
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        if tokenizer.get_vocab_size() > 1 << 16:
-            self.width = 4
-        else:
-            self.width = 2
+        self._code = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.width = array(self._code).itemsize
         self._merge = tokenizer.model.tokenize
-        self._cut, self._pieces = regex.compile(r" (?=\S)").split, regex.compile(SPLIT_PATTERN).findall
+        self._pieces = regex.compile(SPLIT_PATTERN).findall
         # Byte-level vocabularies write visible bytes as themselves and all others as the characters from U+0100 on.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = [b for b in range(256) if b not in visible]
         self._letters = {b: 256 + i for i, b in enumerate(hidden)}
+        self._space = chr(self._letters[32])
         self._before: dict[str, bytes] = {}
 
+    def _merged(self, written: str) -> bytes:
+        return array(self._code, [token.id for token in self._merge(written)]).tobytes()
+
     def _encode(self, text: str) -> bytes:
-        written = (p.encode().decode("latin-1").translate(self._letters) for p in self._pieces(text))
-        return np.array([t.id for p in written for t in self._merge(p)], f"<u{self.width}").tobytes()
+        pieces = self._pieces(text)
+        words = [p[1:] if len(pieces) > 1 and p[0] == " " else "" for p in pieces]
+        return b"".join([self[w] if w else self._merged(p.encode().decode("latin-1").translate(self._letters)) for w, p in zip(words, pieces)])
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._before.get(word) or self._encode(" " + word)
+        ids = self._before.get(word)
+        if ids is None:
+            plain = word.isascii() and word.isalpha()
+            ids = self._merged(self._space + word) if plain else self._encode(" " + word)
         if len(word) <= LONGEST_KNOWN:
             if len(self) >= KNOWN_WORDS:
                 self._before = dict(self)
@@ -155,7 +164,7 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        first, *words = self._cut(text)
+        first, *words = _BEFORE_WORD.split(text)
         return self._encode(first) + b"".join(map(self.__getitem__, words))
 
 
