@@ -27,7 +27,7 @@ from __future__ import annotations
 import importlib
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -135,14 +135,23 @@ def rank_images(
     Within each Arrow batch, images reach the model in lists of at most
     ``batch_size``.
     """
-    name = ship_model(df.sparkSession, model_path)
+    return rank_with_models(df, {output_col: (model_path, loader)}, batch_size, image_col, keep_invalid)
+
+
+def rank_with_models(
+    df: DataFrame, models: Mapping[str, tuple[str, str]], batch_size: int = 64, image_col: str = "image", keep_invalid: bool = False,
+) -> DataFrame:
+    """Like :func:`rank_images` for several models at once: ``models`` gives each output column its model file and loader."""
+    shipped = {column: (ship_model(df.sparkSession, path), loader) for column, (path, loader) in models.items()}
 
     def batch_fn(images):
-        model = load_model(SparkFiles.get(name), loader)
-        ranked = model.rank(model.predict(images))
-        return [[(None, {output_col: r})] for r in ranked]
+        ranked = {}
+        for column, (name, loader) in shipped.items():
+            model = load_model(SparkFiles.get(name), loader)
+            ranked[column] = model.rank(model.predict(images))
+        return [[(None, dict(zip(ranked, row)))] for row in zip(*ranked.values())]
 
     return map_images(
-        df, None, [(output_col, "array<string>")], image_col, keep_image=False,
+        df, None, [(column, "array<string>") for column in shipped], image_col, keep_image=False,
         batch_fn=batch_fn, batch_size=max(1, int(batch_size)), keep_invalid=keep_invalid,
     )

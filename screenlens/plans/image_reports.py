@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from screenlens.functions.labels import CLASS_NAMES, folder_label
 from screenlens.functions.paths import folder, is_hidden
 from screenlens.operators import images as I
+from screenlens.operators.captures import imager_drift_by_week as _imager_drift_by_week
 from screenlens.session import register_codecs
 from screenlens.tables import read_table
 
@@ -152,3 +153,8 @@ def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         )).alias("p"),
     ).select("source", "p.problem", "p.n_rows")
     return images.unionByName(shard_rows).unionByName(uploads).unionByName(label_rows)
+
+
+def imager_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean brightness per imager and week, to notice a failing lamp."""
+    return _imager_drift_by_week(read_table(spark, tables_dir, "captures"), _decoded(spark, tables_dir))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenlens.operators import captures as C
 from screenlens.operators import replies as R
 from screenlens.operators import tree as TR
 from screenlens.operators import uploads as U
@@ -254,3 +255,11 @@ __all__ = sorted(
 def quarantine_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined files and records per job run and reason, to follow data quality over runs."""
     return _quarantine_by_run(_t(spark, tables_dir, "quarantine_entries"))
+
+
+# ----------------------------------------------------------------- photographed drops
+
+
+def plate_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each plate's drops that have shown a crystal."""
+    return C.plate_hit_rates(_t(spark, tables_dir, "captures"), _t(spark, tables_dir, "verdicts"))

@@ -42,6 +42,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, so that it can be read even when no job writes a file there."""
     fs, p = _fs(spark, path)

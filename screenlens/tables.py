@@ -5,7 +5,8 @@ A tables folder holds one Parquet dataset per table, named ``<table>.parquet``:
 ``store_objects`` (listing of the object-store mirror), ``record_shards``
 (members of the ingest archives), ``model_replies`` (ranked classes from the
 scoring model), ``verdicts`` (the append-only result table), ``uploads`` (web
-form uploads) and ``label_records`` (labels exported from extracted records).
+form uploads), ``label_records`` (labels exported from extracted records) and
+``captures`` (the imagers' log of the photographs).
 """
 
 from __future__ import annotations

@@ -9,9 +9,10 @@ import duckdb
 import pytest
 
 from screenlens.plans import reports as R
+from screenlens.plans.nightly import drop_history_job
 from screenlens.plans.sql import result_sql
 
-TABLES = ["image_files", "store_objects", "record_shards", "model_replies", "verdicts", "uploads", "label_records"]
+TABLES = ["image_files", "store_objects", "record_shards", "model_replies", "verdicts", "uploads", "label_records", "captures"]
 
 # Report functions whose name matches their SQL file.
 REPORTS = {
@@ -21,6 +22,7 @@ REPORTS = {
 }
 REPORTS["export_labels_job"] = R.export_labels
 REPORTS["sync_to_store_job"] = R.sync_plan_from_tables
+REPORTS["drop_history_job"] = drop_history_job
 
 
 def norm(v):
