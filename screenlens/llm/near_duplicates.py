@@ -10,10 +10,9 @@ bit per MinHash, and links are confirmed on the full shingle sets.
 
 Copies are never compared with each other: equal shingle sets are one class. In
 a bucket of equal keys every class is first compared with the bucket's smallest
-and largest id only, which joins most of a large group. Components that are
-still apart are then compared around the largest component they share a key
-with, in blocks that count common shingles by matrix products and return only
-links that connect something.
+and largest id only, which joins most of a large group. Components that are still
+apart but share keys are then compared in blocks that count common shingles by
+matrix products and return only links that connect something.
 """
 
 from __future__ import annotations
@@ -36,8 +35,6 @@ MISS = 1e-7
 #: MinHashes in the signature of one bit each, and how many standard deviations of its distance are allowed.
 BITS = 128
 DEVIATIONS = 5.5
-#: The same for documents that share a key with documents other than their copies: theirs is longer.
-LONG_BITS = 2048
 #: Shingles hashed at a time.
 BLOCK = 512
 #: Documents of each side compared in one task at a time, and shingles counted at a time.
@@ -45,8 +42,8 @@ PAIR_BLOCK = 256
 COLUMNS = 8192
 
 _random = np.random.default_rng(20_240_602)
-_FACTORS = _random.integers(1 << 63, size=LONG_BITS, dtype=np.uint64) | np.uint64(1)
-_OFFSETS = _random.integers(1 << 63, size=LONG_BITS, dtype=np.uint64)
+_FACTORS = _random.integers(1 << 63, size=BITS, dtype=np.uint64) | np.uint64(1)
+_OFFSETS = _random.integers(1 << 63, size=BITS, dtype=np.uint64)
 
 
 def chunk_count(similarity: float) -> int:
@@ -58,10 +55,10 @@ def chunk_count(similarity: float) -> int:
     return chunks
 
 
-def _minhashes(shingles: np.ndarray, count: int) -> np.ndarray:
-    lowest = np.full(count, np.iinfo(np.uint64).max, np.uint64)
+def _minhashes(shingles: np.ndarray) -> np.ndarray:
+    lowest = np.full(BITS, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), BLOCK):
-        np.minimum(lowest, (shingles[start : start + BLOCK, None] * _FACTORS[:count] + _OFFSETS[:count]).min(axis=0), out=lowest)
+        np.minimum(lowest, (shingles[start : start + BLOCK, None] * _FACTORS + _OFFSETS).min(axis=0), out=lowest)
     return mixed(lowest)
 
 
@@ -71,7 +68,7 @@ def _one_bit_each(minhashes: np.ndarray) -> np.ndarray:
 
 def _signature(shingles: np.ndarray, chunks: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys of a set's chunks, and one bit per MinHash."""
-    places = _minhashes(shingles, BITS)
+    places = _minhashes(shingles)
     low = (places[: chunks * CHUNK] & np.uint64(0xFFFF)).reshape(chunks, CHUNK)
     coded = mixed(low + (np.arange(chunks * CHUNK, dtype=np.uint64).reshape(chunks, CHUNK) << np.uint64(16)))
     keys = mixed(coded.sum(axis=1, keepdims=True) - coded)  # each leaves out one place
@@ -101,11 +98,10 @@ def _sketches(docs: DataFrame, words: int, chunks: int) -> DataFrame:
 
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [shingle_set(t, words) for t in batch["text"].to_pylist()]
-        bits = pa.array([_one_bit_each(_minhashes(s, LONG_BITS)) for s in found], pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())), bits], ["id", "shingles", "bits"])
+        found = [shingle_set(t, words).view(np.int64) for t in batch["text"].to_pylist()]
+        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    return map_slices(docs.select("doc_id", "text"), sets, "id bigint, shingles array<bigint>, bits array<bigint>")
+    return map_slices(docs.select("doc_id", "text"), sets, "id bigint, shingles array<bigint>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -139,7 +135,7 @@ def _compared(blocks: DataFrame, percent: int) -> DataFrame:
         a, b = spanning_links(linked, ids[is_left], ids[~is_left])
         return pa.table({"a": a, "b": b})
 
-    return blocks.groupBy("centre", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+    return blocks.groupBy("cluster", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -168,24 +164,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = cut_lineage(_shingle_sets(join_ids(docs.select("doc_id", "text"), members.select(F.col("id").alias("doc_id")), "left_semi"), words).dropDuplicates(["id"]))
     links = cut_lineage(_confirmed(stars, sets, percent))
 
-    # Components that share keys are compared around the largest of them, in blocks.
+    # Components that share keys, in one step or several, form a cluster. Its largest one is linked already; all
+    # others are compared with the whole cluster, as far as documents share a key with another component.
     found = connected_components(links)
-    placed = members.select("key", "id").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    sizes = placed.select("id", "component").distinct().groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    placed = cut_lineage(placed.join(sizes, "component"))
-    largest = placed.groupBy("key").agg(F.max(F.struct("n", "component")).alias("largest"), F.min("component").alias("first")).where("first != largest.component")
-    around = cut_lineage(placed.join(largest, "key").groupBy("component").agg(F.max("largest").alias("largest")).select("component", F.col("largest.component").alias("centre")))
-    gathered = placed.select("id", "component").distinct().join(around, "component", "left").withColumn("centre", F.coalesce("centre", "component"))
-    gathered = cut_lineage(gathered.select("id", "component", "centre"))
-    more = _compared(paired_blocks(gathered, ["centre"], "component != centre", PAIR_BLOCK).join(sets.drop("bits"), "id"), percent)
-
-    # What shares a key but lies around different components is left; few do.
-    split = placed.select("key", "id").join(gathered, "id").join(sets.select("id", F.size("shingles").cast("long").alias("n_shingles"), "bits"), "id")
-    divided = split.groupBy("key").agg(F.min("centre").alias("low_centre"), F.max("centre").alias("high_centre")).where("low_centre < high_centre")
-    split = cut_lineage(split.join(divided.select("key"), "key"))
-    one, other = _named(split, "a", "key"), _named(split, "b", "key")
-    rest = one.join(other, "key").where("centre_a < centre_b and component_a != component_b").where(_near_condition(percent, LONG_BITS)).select("a", "b").distinct()
-    more = more.union(_confirmed(rest, sets, percent))
+    placed = cut_lineage(members.select("key", "id").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")))
+    divided = placed.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("key", "first")
+    open_ids = cut_lineage(placed.join(divided, "key").select("id", "component", "first").distinct())
+    clusters = connected_components(open_ids.select(F.col("component").alias("a"), F.col("first").alias("b")).where("a != b").distinct())
+    gathered = open_ids.select("id", "component").distinct().join(clusters.select(F.col("id").alias("component"), F.col("component").alias("cluster")), "component")
+    sizes = gathered.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
+    gathered = cut_lineage(gathered.join(largest, "cluster"))
+    more = _compared(paired_blocks(gathered, ["cluster"], "component != largest", PAIR_BLOCK).join(sets, "id"), percent)
 
     components = connected_components(links.union(more))
     named = classes.select("same", "n_shingles", "id").join(components, "id", "left").select("same", "n_shingles", F.coalesce("component", "id").alias("component_id"))
@@ -194,15 +184,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
-def _named(facts: DataFrame, side: str, *shared: str) -> DataFrame:
-    return facts.select(*(F.col(c).alias(c if c in shared else side if c == "id" else f"{c.replace('n_shingles', 'n')}_{side}") for c in facts.columns))
+def _named(facts: DataFrame, side: str) -> DataFrame:
+    return facts.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}"))
 
 
-def _near_condition(percent: int, bits: int = BITS) -> Column:
+def _near_condition(percent: int) -> Column:
     """Whether sizes and one-bit signatures of ``a`` and ``b`` allow the similarity."""
     differs = (1 - percent / 100) / 2
-    most = math.ceil(bits * differs + DEVIATIONS * math.sqrt(bits * differs * (1 - differs)))
-    distance = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(bits // 64))
+    most = math.ceil(BITS * differs + DEVIATIONS * math.sqrt(BITS * differs * (1 - differs)))
+    distance = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(BITS // 64))
     return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (distance <= most)
 
 
