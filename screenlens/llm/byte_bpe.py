@@ -3,12 +3,12 @@
 The merge ranks are compiled into a finite-state transducer that reads a piece
 of text byte by byte. A run of tokens is a correct encoding exactly when every
 adjacent pair is one (merging the joined bytes of the pair gives the pair
-back), so at each byte only one run of finished tokens is possible, plus a few
-tokens still being read. A state of the transducer is that set of
-possibilities. The token that ends at each byte is noted while reading, and a walk
-back from the end of the piece picks those of the encoding, so memory grows with
-the piece, by one entry a byte. States and their transitions are made
-when a text first needs them.
+back), so exactly one token can end the encoding of what has been read. A state
+is the longest end of the text that begins a token; the tokens that end there
+come with it, and the one that may follow the token before it is noted. A walk
+back from the end of the piece picks the tokens of the encoding, so memory
+grows with the piece, by one entry a byte. Transitions are made when a text
+first needs them.
 """
 
 from __future__ import annotations
@@ -20,19 +20,14 @@ from array import array
 from functools import lru_cache
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlens.llm.common import map_slices
+from screenlens.llm.words import WordIds
 
-#: How the vocabularies split a text before merging: contractions, words, numbers, other signs, white space.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Transitions and encoded pieces a worker remembers before it starts afresh.
-MAX_TRANSITIONS = 300_000
-MAX_PIECES = 150_000
-#: Longer pieces are encoded each time instead of being remembered.
-MAX_CACHED_PIECE = 64
+#: Transitions a worker remembers before it starts afresh.
+MAX_TRANSITIONS = 1_000_000
 #: Token ids decoded at a time.
 DECODE_BLOCK = 65_536
 
@@ -45,13 +40,10 @@ class Encoder:
         self._openings = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self._merged = lru_cache(None)(self._merge)
         self._adjacent = lru_cache(200_000)(self._stay_apart)
-        self._forget()
-
-    def _forget(self) -> None:
-        # A state: for each token that may be under way, the finished token before it and its bytes so far.
-        start = ((b"", b""),)
-        self._states, self._last = [start], [b""]
-        self._ids = {start: 0}
+        # A state's text, and the tokens that end with it, longest first.
+        self._states: list[bytes] = [b""]
+        self._ending: list[list[tuple[bytes, int]]] = [[]]
+        self._ids = {b"": 0}
         self._moves: dict[int, int] = {}
 
     def _merge(self, token: bytes) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
@@ -85,17 +77,15 @@ class Encoder:
                 j += 1
 
     def _move(self, state: int, byte: int) -> int:
-        new = bytes((byte,))
-        options = [(before, part + new) for before, part in self._states[state] if part + new in self._openings]
-        if self._last[state] or not state:
-            options.append((self._last[state], new))
-        target = tuple(dict.fromkeys(o for o in options if o[1]))
-        to = self._ids.setdefault(target, len(self._states))
+        text = self._states[state] + bytes((byte,))
+        while text not in self._openings:
+            text = text[1:]
+        to = self._ids.setdefault(text, len(self._states))
         if to == len(self._states):
-            self._states.append(target)
-            self._last.append(
-                next((part for before, part in target if part in self.ranks and (not before or self._adjacent(before, part))), b"")
-            )
+            self._states.append(text)
+            self._ending.append([(text[n:], len(text) - n) for n in range(len(text)) if text[n:] in self.ranks])
+        if len(self._moves) >= MAX_TRANSITIONS:
+            self._moves.clear()
         self._moves[state << 8 | byte] = to
         return to
 
@@ -103,18 +93,18 @@ class Encoder:
         """Token ids of one piece of the split text."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self._moves) > MAX_TRANSITIONS:
-            self._forget()
-        moves, last, at, ends = self._moves, self._last, 0, []
-        for byte in piece:
+        moves, ending, adjacent, at, last = self._moves, self._ending, self._adjacent, 0, [b""]
+        for end, byte in enumerate(piece, 1):
             key = at << 8 | byte
             at = moves[key] if key in moves else self._move(at, byte)
-            ends.append(last[at])
+            for token, size in ending[at]:
+                if size == end or adjacent(last[end - size], token):
+                    last.append(token)
+                    break
         out, end = [], len(piece)
         while end:
-            token = ends[end - 1]
-            out.append(self.ranks[token])
-            end -= len(token)
+            out.append(self.ranks[last[end]])
+            end -= len(last[end])
         return out[::-1]
 
 
@@ -125,21 +115,11 @@ class Vocabulary:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self._encoder = Encoder(ranks)
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._pieces: dict[str, bytes] = {}
-
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = array("I", self._encoder.encode_piece(piece.encode())).tobytes()
-        if len(piece) <= MAX_CACHED_PIECE:
-            if len(self._pieces) >= MAX_PIECES:
-                self._pieces.clear()
-            self._pieces[piece] = ids
-        return ids
+        self._words = WordIds(lambda piece: array("I", self._encoder.encode_piece(piece.encode())).tobytes())
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        known = self._pieces
-        return b"".join([known[p] if p in known else self._encode_piece(p) for p in self._split(text)])
+        return self._words.encode(text)
 
     def decode(self, ids: bytes) -> str:
         """The text of packed token ids.

@@ -107,8 +107,8 @@ def _dictionary(texts: list[str]) -> bytes:
         return b"".join(blocks)[-DICTIONARY_BYTES:]
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability that ``text`` is good, to each row; a column of that name is replaced.
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """Add the probability that ``text`` is good to each row, as ``name``; a column of that name is replaced.
 
     NULL and empty texts get the share of good texts among the labelled.
     """
@@ -117,11 +117,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         model = shared.value
         scores = [float(1 / (1 + np.exp(-np.clip(np.dot(_features(t, model.dictionaries), model.weights), -30, 30)))) if t and model.weights else model.good_share for t in batch["text"].to_pylist()]
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, name])
 
-    rows = docs.drop("score")
+    rows = docs.drop(name)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return map_slices(rows, score, f"{fields}, score double")
+    return map_slices(rows, score, f"{fields}, `{name}` double")
 
 
 def is_held_out(doc_id) -> Column:
@@ -135,8 +135,13 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score as good, columns unchanged."""
-    return score_quality(docs, quality_model(docs, labels)).where(F.col("score") >= GOOD_SCORE).select(*docs.columns)
+    """The documents that score as good, columns unchanged.
+
+    NULL and empty texts score like the average labelled document; repeated
+    rows stay or go together.
+    """
+    name = "_".join(["score", *docs.columns])  # a column that the documents don't have
+    return score_quality(docs, quality_model(docs, labels), name).where(F.col(name) >= GOOD_SCORE).select(*docs.columns)
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ tasks grow with the corpus.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from array import array
@@ -24,14 +23,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from screenlens.llm.byte_bpe import SPLIT_PATTERN
 from screenlens.llm.common import SLICE_ROWS
+from screenlens.llm.words import WordIds
 from screenlens.session import cut_lineage, ship_package, work_dir
 from screenlens.sources.files import write_files
 from screenlens.sources.results import make_folder
@@ -41,11 +39,7 @@ FILE_IDS = 4_000_000
 FILE_DOCS = 65_536
 #: Distance of the numbers whose place in the bitmap is noted.
 SAMPLE = 256
-#: Words that a worker remembers with their ids, twice: the latest ones and those before. Longer words are encoded anew.
-KNOWN_WORDS = 250_000
-LONGEST_KNOWN = 64
 END_ID = 0
-_BEFORE_WORD = re.compile(r" (?=\S)")
 _LIST = struct.Struct("<QBQ")
 _HEADER = struct.Struct("<4sBQQqQQ")
 _MAGIC = b"IDS1"
@@ -124,48 +118,17 @@ class TokenFile:
         return [None] * self._nameless + (self._names.all() + np.int64(self._base).view(np.uint64)).view(np.int64).tolist()
 
 
-class WordEncoder(dict):
-    """Packed token ids by word, for words that follow a space; encodes whole texts.
-
-    No token spans the place before a space that is followed by a visible
-    character, so texts are cut there and each part is encoded once.
-    """
+class WordEncoder(WordIds):
+    """Encodes texts with a byte-level BPE of the ``tokenizers`` library; each id takes ``width`` bytes."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._code = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.width = array(self._code).itemsize
-        self._merge = tokenizer.model.tokenize
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
+        code = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.width = array(code).itemsize
+        merge = tokenizer.model.tokenize
         # Byte-level vocabularies write visible bytes as themselves and all others as the characters from U+0100 on.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        hidden = [b for b in range(256) if b not in visible]
-        self._letters = {b: 256 + i for i, b in enumerate(hidden)}
-        self._space = chr(self._letters[32])
-        self._before: dict[str, bytes] = {}
-
-    def _merged(self, written: str) -> bytes:
-        return array(self._code, [token.id for token in self._merge(written)]).tobytes()
-
-    def _encode(self, text: str) -> bytes:
-        pieces = self._pieces(text)
-        words = [p[1:] if len(pieces) > 1 and p[0] == " " else "" for p in pieces]
-        return b"".join([self[w] if w else self._merged(p.encode().decode("latin-1").translate(self._letters)) for w, p in zip(words, pieces)])
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._before.get(word)
-        if ids is None:
-            plain = word.isascii() and word.isalpha()
-            ids = self._merged(self._space + word) if plain else self._encode(" " + word)
-        if len(word) <= LONGEST_KNOWN:
-            if len(self) >= KNOWN_WORDS:
-                self._before = dict(self)
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        first, *words = _BEFORE_WORD.split(text)
-        return self._encode(first) + b"".join(map(self.__getitem__, words))
+        letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
+        super().__init__(lambda piece: array(code, [t.id for t in merge(piece.encode().decode("latin-1").translate(letters))]).tobytes())
 
 
 @lru_cache(1)

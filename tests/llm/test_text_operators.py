@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from screenlens.llm import byte_bpe, chat, decontaminate, embeddings, language_model, near_duplicates, personal_data, quality, repeated_passages, sharding
+from screenlens.llm import byte_bpe, chat, decontaminate, embeddings, language_model, near_duplicates, personal_data, quality, repeated_passages, sharding, words
 
 DOCS = "doc_id bigint, text string, score string, hits string"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -21,8 +21,8 @@ LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def made_up_texts(n: int = 60) -> list[tuple]:
     """Random words, edited copies, repeated rows' texts, NULL, empty and very long texts; extra columns clash with results."""
     rnd = random.Random(3)
-    words = ["".join(rnd.choice("abcdeÉß") for _ in range(rnd.randint(1, 7))) for _ in range(400)]
-    texts = [" ".join(rnd.choice(words) for _ in range(rnd.choice([3, 40, 200]))) for _ in range(n)]
+    known = ["".join(rnd.choice("abcdeÉß") for _ in range(rnd.randint(1, 7))) for _ in range(400)]
+    texts = [" ".join(rnd.choice(known) for _ in range(rnd.choice([3, 40, 200]))) for _ in range(n)]
     for i in range(0, n, 3):
         copy = texts[i].split(" ")
         copy[rnd.randrange(len(copy))] = "EDIT"
@@ -44,7 +44,7 @@ def test_token_ids_equal_tiktoken_and_decode_to_the_text(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as fh:
         ranks = byte_bpe.Vocabulary(fh.read())._encoder.ranks
-    reference = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    reference = tiktoken.Encoding("test", pat_str=words.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     found = by_id(byte_bpe.decode_documents(byte_bpe.encode_documents(docs, path), path))
     for doc_id, text, *_ in made_up_texts():
         assert np.frombuffer(found[doc_id].token_ids, "<u4").tolist() == reference.encode_ordinary(text or "")
@@ -68,6 +68,25 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[i]), component[i], component[i] == i)
 
 
+def test_groups_below_the_threshold_are_joined_by_their_one_link(spark):
+    # Made-up shingles: two groups of copies with small edits; one text of either is close to one of the other.
+    rnd = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    edited = lambda words, places: [f"e{rnd.random()}" if i in places else w for i, w in enumerate(words)]
+    other = edited(base, range(0, 42, 6))
+    texts = [edited(base, {100 + 7 * (i % 12)}) for i in range(40)] + [edited(other, {100 + 7 * (i % 12)}) for i in range(40)] + [edited(base, {0, 6, 12})]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    sets = [{tuple(t[j : j + 3]) for j in range(198)} for t in texts]
+    component = list(range(len(sets)))
+    for _ in sets:
+        for a in range(len(sets)):
+            for b in range(len(sets)):
+                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    component[a] = component[b] = min(component[a], component[b])
+    found = by_id(near_duplicates.near_duplicates(docs, 3, 85))
+    assert [found[i].component_id for i in range(len(sets))] == component and len(set(component)) < 4
+
+
 def test_contamination_equals_a_search_for_every_window(spark, docs):
     texts = {i: t for i, t, *_ in made_up_texts()}
     items = spark.createDataFrame([(1, texts[2]), (2, "one two"), (3, None), (10, texts[5])], "item_id bigint, text string")
@@ -239,6 +258,8 @@ def test_quality_separates_held_out_texts(spark):
     held_out = scored.where(quality.is_held_out("doc_id") & F.col("quality").isNotNull())
     assert held_out.count() > 40 and held_out.where("(score >= 0.3) != (quality = 1)").count() == 0
     assert scored.where("doc_id >= 900 and score between 0 and 1").count() == 2
+    kept = quality.keep_good(docs.drop("quality").withColumn("score", F.lit("own")), docs.select("doc_id", "quality"))
+    assert kept.columns == ["doc_id", "text", "score"] and {r.score for r in kept.collect()} == {"own"}
 
 
 @pytest.mark.parametrize("operator", [

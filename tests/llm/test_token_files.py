@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from screenlens.llm import token_files
+from screenlens.llm import token_files, words
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +17,7 @@ def tokenizer_path():
 
 
 def test_words_are_encoded_as_whole_texts_are(tokenizer_path, monkeypatch):
-    monkeypatch.setattr(token_files, "KNOWN_WORDS", 50)
+    monkeypatch.setattr(words, "KNOWN_WORDS", 50)
     tokenizer, rnd = Tokenizer.from_file(tokenizer_path), random.Random(1)
     encoder = token_files.WordEncoder(tokenizer)
     signs = "ab ' \n\t　 .,!12½²一éß\U0001F600sre"
