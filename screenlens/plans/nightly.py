@@ -14,7 +14,7 @@ from screenlens.operators.verdicts import conform_verdicts
 from screenlens.plans.classification import RankingClassifier, classify_files
 from screenlens.session import cut_lineage, register_codecs, work_dir
 from screenlens.sources.files import CLASSIFY_GLOB, read_files, scan_binary_files, write_files
-from screenlens.sources.results import append_batch, folder_exists, new_batch_id, read_results
+from screenlens.sources.results import append_batch, has_batches, new_batch_id, read_results
 from screenlens.tables import read_table
 
 
@@ -29,7 +29,7 @@ def incremental_classification_job(
     decode are listed in ``quarantine_folder`` and tried again by the next run.
     """
     listed = scan_binary_files(spark, glob, alias).select("path", "length")
-    if folder_exists(spark, result_folder):
+    if has_batches(spark, result_folder):
         listed = listed.join(read_results(spark, result_folder).select(F.col("id").alias("path")), "path", "left_anti")
     new = cut_lineage(listed.hint("rebalance"))
     contents = read_files(new, rebase_to=(alias[1], alias[0]) if alias else None)

@@ -34,8 +34,10 @@ CLASSIFY_GLOB = "s3a://*/*-jpg/*/*.jpeg"
 
 
 def as_uri(root: str) -> str:
-    """``file:/abs/path`` for a local path; other URIs unchanged."""
-    if "://" in root or root.startswith("file:"):
+    """``file:/abs/path`` for a local path in any spelling; other URIs unchanged."""
+    if root.startswith("file:"):
+        return re.sub(r"^file:/+", "file:/", root)
+    if "://" in root:
         return root
     return "file:" + os.path.abspath(root)
 

@@ -42,9 +42,10 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+def has_batches(spark: SparkSession, folder: str) -> bool:
+    """Whether any batch was committed to a folder."""
+    fs, p = _fs(spark, f"{folder.rstrip('/')}/batch=*")
+    return len(fs.globStatus(p) or []) > 0
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

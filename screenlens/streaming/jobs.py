@@ -17,13 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from screenlens.functions.labels import POSITIVE_CLASS, path_verdict, top_class_verdict
 from screenlens.functions.paths import rebase
-from screenlens.models.ranking import rank_images
+from screenlens.models.ranking import POOLED_LINEAR, rank_images
 from screenlens.operators.images import decode_image_column
 from screenlens.operators.uploads import decode_uploads
 from screenlens.operators.verdicts import conform_verdicts, verdict_counts
 from screenlens.session import register_codecs
 from screenlens.sources.files import CLASSIFY_GLOB, as_uri, at_glob_depth, binary_file_reader
-from screenlens.sources.results import VERDICT_SCHEMA, append_batch, read_results
+from screenlens.sources.results import VERDICT_SCHEMA, append_batch, has_batches, read_results
 
 UPLOAD_SCHEMA = "filename string, contents string, last_modified double"
 #: Fixed schema of the binary-file source.
@@ -114,10 +114,9 @@ def stream_verdict_counts(
 
 def latest_counts(spark: SparkSession, counts_folder: str) -> DataFrame:
     """The counts of the most recently committed epoch; ``(0, 0)`` before any epoch."""
-    try:
-        df = read_results(spark, counts_folder, columns=None)
-    except Exception:
+    if not has_batches(spark, counts_folder):
         return spark.createDataFrame([(0, 0)], "crystals bigint, junk bigint")
+    df = read_results(spark, counts_folder, columns=None)
     # The newest of a bounded window of one-row epochs.
     return df.orderBy(F.col("committed_at").desc()).limit(1).select("crystals", "junk")
 
@@ -155,7 +154,9 @@ def stream_classify_new_files(
     return _start(writer, available_now, interval)
 
 
-def classify_uploads(uploads: DataFrame, model_path: str, batch_size: int = 64, positive: str = POSITIVE_CLASS) -> DataFrame:
+def classify_uploads(
+    uploads: DataFrame, model_path: str, batch_size: int = 64, positive: str = POSITIVE_CLASS, loader: str = POOLED_LINEAR,
+) -> DataFrame:
     """``(filename, crystal)`` per upload; NULL when contents are NULL, not base64 or not an image.
 
     Works on a batch or a streaming DataFrame alike.
@@ -163,7 +164,7 @@ def classify_uploads(uploads: DataFrame, model_path: str, batch_size: int = 64,
     register_codecs(uploads.sparkSession)
     d = decode_uploads(uploads).select("filename", "bytes")
     imgs = d.select("filename", decode_image_column(F.col("bytes"), F.col("filename")).alias("image"))
-    ranked = rank_images(imgs, model_path, batch_size, keep_invalid=True)
+    ranked = rank_images(imgs, model_path, batch_size, keep_invalid=True, loader=loader)
     return ranked.select("filename", top_class_verdict("classes", positive).alias("crystal"))
 
 
@@ -177,13 +178,14 @@ def stream_classify_uploads(
     available_now: bool = False,
     interval: str = "1 second",
     max_files_per_trigger: int | None = None,
+    loader: str = POOLED_LINEAR,
 ) -> StreamingQuery:
     """Classify uploads as their Parquet files land in ``landing_folder``."""
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     uploads = reader.parquet(landing_folder)
-    out = classify_uploads(uploads, model_path, batch_size)
+    out = classify_uploads(uploads, model_path, batch_size, loader=loader)
     writer = out.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_commit_epochs(result_folder, checkpoint))
     return _start(writer, available_now, interval)
 
@@ -198,7 +200,7 @@ __all__ = [
 ]
 
 
-def upload_verdicts_by_day(uploads: DataFrame, model_path: str, batch_size: int = 64) -> DataFrame:
+def upload_verdicts_by_day(uploads: DataFrame, model_path: str, batch_size: int = 64, loader: str = POOLED_LINEAR) -> DataFrame:
     """Per UTC day of the uploads' ``last_modified``: uploads, crystal and junk verdicts, and unclassifiable ones.
 
     Uploads without a modification time form one group with a NULL day.
@@ -206,7 +208,7 @@ def upload_verdicts_by_day(uploads: DataFrame, model_path: str, batch_size: int
     register_codecs(uploads.sparkSession)
     d = decode_uploads(uploads).select("filename", "bytes", "last_modified")
     imgs = d.select("last_modified", decode_image_column(F.col("bytes"), F.col("filename")).alias("image"))
-    ranked = rank_images(imgs, model_path, batch_size, keep_invalid=True)
+    ranked = rank_images(imgs, model_path, batch_size, keep_invalid=True, loader=loader)
     instant = F.timestamp_millis(F.col("last_modified").cast("long"))
     day = F.to_date(F.to_utc_timestamp(instant, F.current_timezone()))
     verdict = top_class_verdict("classes")

@@ -13,8 +13,10 @@ from screenlens.operators.images import MODE_8UC3
 from screenlens.plans import nightly as N
 from screenlens.plans.classification import RankingClassifier
 from screenlens.session import IMAGE_STRUCT
-from screenlens.sources.files import write_files
+from screenlens.plans.jobs import full_ingest_classify_job
+from screenlens.sources.files import scan_binary_files, write_files
 from screenlens.sources.results import append_batch, read_results
+from screenlens.streaming.jobs import latest_counts
 
 
 @pytest.fixture()
@@ -68,3 +70,32 @@ def test_each_picture_is_filed_once(spark, pictures, model, workdir):
         assert stored == {path for *_, path in want}
     assert open(os.path.join(archive, f"uploads-jpg/Clear/{md5(dark)}.jpeg"), "rb").read() == dark
     assert spark.read.parquet(quarantine).where(F.col("last_modified") == 2).count() == 1
+
+
+def test_local_roots_give_the_same_ids_in_any_spelling(spark, pictures, workdir):
+    write_files(spark.createDataFrame([(p, bytearray(c)) for p, c in pictures.items()], "path string, content binary"), rebase_to=("s3a://", workdir))
+    for root in (workdir, f"file:{workdir}", f"file://{workdir}"):
+        listed = scan_binary_files(spark, f"{root}/*/*-jpg/*/*.jpeg", (root, "s3a://"))
+        assert {r.path for r in listed.select("path").collect()} == set(pictures)
+
+
+def test_counts_start_at_zero_and_failed_reads_raise(spark, workdir):
+    assert tuple(latest_counts(spark, f"{workdir}/none").first()) == (0, 0)
+    os.makedirs(f"{workdir}/broken/batch=1")
+    with open(f"{workdir}/broken/batch=1/part.parquet", "w") as fh:
+        fh.write("not Parquet")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        latest_counts(spark, f"{workdir}/broken").collect()
+
+
+def test_the_whole_run_covers_buckets_and_skips_what_the_store_holds(spark, pictures, workdir):
+    tree, mirror = f"{workdir}/tree", f"{workdir}/mirror"
+    write_files(spark.createDataFrame([(p, bytearray(c)) for p, c in pictures.items()], "path string, content binary"), rebase_to=("s3a://", tree))
+    shards = spark.createDataFrame([], "archive string, member string, content binary")
+    held = min(pictures)
+    stored = spark.createDataFrame([(held.replace("s3a://b/", "s3a://store/"), len(pictures[held]))], "path string, length bigint")
+    stored = stored.withColumn("modification_time", F.timestamp_seconds(F.lit(4_000_000_000)))
+    verdicts = full_ingest_classify_job(spark, shards, tree, mirror, f"{workdir}/augmented", f"{workdir}/results", f"{workdir}/quarantine", mirror_listing=stored)
+    assert verdicts.count() == 8 * len(pictures) and verdicts.where("crystal").count() == 0
+    copied = {name for _, _, names in os.walk(mirror) for name in names if name.endswith(".jpeg") and not name.startswith(".")}
+    assert copied == {os.path.basename(p) for p in pictures if p != held}
