@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenlens.llm.common import join_ids, map_slices
+from screenlens.llm.common import join_ids, map_slices, numbered
 from screenlens.llm.phrases import SEGMENT, RollingHash, phrases_of
 from screenlens.session import cut_lineage, ship_package
 
@@ -105,10 +105,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     in a document with a smaller id, or before in the same one. ``removed``
     lists the removed runs as starts and ends in turn, ``kept`` holds the other
     bytes. Texts under 100 bytes, empty and NULL ones lose nothing. Rows that
-    share an id do not count as earlier than each other; other columns are
+    share an id are taken in the order of their texts; other columns are
     ignored.
     """
     docs = docs.select("doc_id", "text")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _remove_repeats(docs)
+    rows = numbered(docs, ["doc_id", "text"], "row")
+    cut = _remove_repeats(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    return rows.select("row", "doc_id").join(cut, "row").drop("row")
+
+
+def _remove_repeats(docs: DataFrame) -> DataFrame:
     digests = docs.where(F.octet_length("text") >= WINDOW).select("doc_id", F.sha2("text", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = cut_lineage(digests.join(firsts, "digest").where("doc_id > first").select("doc_id"))

@@ -119,6 +119,14 @@ def test_repeated_bytes_equal_a_scan_in_order(docs):
         assert (found[i].n_bytes, found[i].kept) == (len(data), np.frombuffer(data, np.uint8)[~gone].tobytes())
 
 
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    rnd = random.Random(9)
+    text, other = ("".join(rnd.choices("abcdefgh ", k=390)) for _ in range(2))
+    docs = spark.createDataFrame([(1, text), (2, text), (2, other), (2, other), (None, None)], "doc_id bigint, text string")
+    kept = sorted((str(r.doc_id), bytes(r.kept).decode()) for r in repeated_passages.remove_repeats(docs).collect())
+    assert kept == sorted([("1", text), ("2", ""), ("2", other), ("2", ""), ("None", "")])
+
+
 def test_base_scores_equal_word_counts_and_the_network_is_normalised(docs):
     scored = by_id(language_model.score_texts(docs, F.col("doc_id") % 4 != 0))
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)), None] for i, t, *_ in made_up_texts()}
