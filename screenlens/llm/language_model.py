@@ -1,13 +1,20 @@
 """Score texts by a log-bilinear neural language model.
 
 Word counts come from all training texts. The most frequent words are the
-classes of the network, all others share one class and are told apart by their
-counts. The network predicts a class from the two before it: the score of class
+classes of the network, and all others share one class. The network predicts a class from the two before it: the score of class
 w after u and v is ``b[w] + q[w] . (r1[u] + r2[v])``. Every partition trains a
 copy by noise-contrastive estimation on all of its texts, and the copies are
 averaged. As the two contexts add up in the exponent, one matrix product gives
 the normalising sum of every pair of contexts, so that each token has a true
 probability.
+
+A second level tells the words of the shared class apart. Each of them, however
+many the corpus has, gets a vector of its own: after a context c its share is
+``(n + 0.1) * exp(q[w] . r[c])``, divided by the sum over all of these words.
+Contexts are groups of frequent words after which similar words follow; what
+counts is the last frequent word before. As the context vectors are fixed by
+then, the vectors of different words do not depend on each other and are
+estimated where Spark has brought their counts together.
 """
 
 from __future__ import annotations
@@ -39,6 +46,9 @@ NOISE = 64
 #: Texts, about, but no more than a tenth, that the driver reads one by one to train the network from which all partitions start.
 START_TEXTS = 4_000
 STEP = 0.2
+#: Contexts in which the words of the shared class are told apart, and how strongly their vectors are drawn to zero.
+CONTEXTS = 16
+DECAY = 0.5
 #: Texts counted together before their counts are shuffled.
 COUNTED_TEXTS = 4_096
 
@@ -212,6 +222,87 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary) -> list[np.ndarray]:
     return [part.reshape(shape).astype(np.float32) for part, shape in zip(np.split(mean, cuts), shapes)]
 
 
+def group_contexts(parameters: list[np.ndarray], class_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group of each class by its context vectors (k-means), and a vector of unit length, about, for each group."""
+    vectors = np.hstack(parameters[1:3]).astype(np.float64)
+    centres = vectors[np.argsort(-class_counts, kind="stable")[:CONTEXTS]].copy()
+    for _ in range(20):
+        groups = ((vectors[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        for group in np.unique(groups):
+            centres[group] = np.average(vectors[groups == group], axis=0, weights=class_counts[groups == group])
+    centres -= np.average(vectors, axis=0, weights=class_counts)
+    return groups, centres / max(np.sqrt((centres**2).sum(axis=1).mean()), 1e-9)
+
+
+def _contexts(classes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Context of each token in a run of texts: the group of the last class before it that is not the shared one."""
+    last = np.maximum.accumulate(np.where(classes == OTHER, 0, np.arange(1, len(classes) + 1)))
+    return groups[np.append(END, classes)[np.append(0, last[:-1])]]
+
+
+def word_gains(uses: np.ndarray, totals: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """``q[w] . r[c]`` for words (rows) and contexts (columns), from how often each word occurs in each context.
+
+    Noise-contrastive estimation whose noise words come up in every context as
+    often as in the whole text; their expected counts stand in for a sample.
+    """
+    kinds, kind = np.unique(uses, axis=0, return_inverse=True)  # most words are rare, and many rare words alike
+    noise = NOISE * np.outer(kinds.sum(axis=1), totals / max(totals.sum(), 1))
+    vectors = np.zeros((len(kinds), contexts.shape[1]))
+    for _ in range(12):
+        true = 1 / (1 + NOISE * np.exp(-vectors @ contexts.T))
+        slope = (kinds * (1 - true) - noise * true) @ contexts - DECAY * vectors
+        bend = np.einsum("wc,ci,cj->wij", (kinds + noise) * true * (1 - true), contexts, contexts, optimize=True) + DECAY * np.eye(contexts.shape[1])
+        step = np.linalg.solve(bend, slope[:, :, None])[:, :, 0]
+        vectors += step / np.maximum(1, np.abs(step @ contexts.T).max(axis=1))[:, None]
+    return (vectors @ contexts.T)[kind.ravel()]
+
+
+def learn_rare_words(texts: DataFrame, vocabulary: Vocabulary, groups: np.ndarray, contexts: np.ndarray) -> DataFrame:
+    """``(token, n, gains)`` for every word of the shared class in ``texts (text)``; ``gains`` has a log10 factor for each context."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, COUNTED_TEXTS):
+                tokens = np.concatenate([_tokens(t) for t in batch["text"].slice(start, COUNTED_TEXTS).to_pylist()])
+                classes = shared.value.classes_of(tokens)
+                rare = classes == OTHER
+                found, place = np.unique(tokens[rare], return_inverse=True)
+                uses, counts = np.unique(place * CONTEXTS + _contexts(classes, groups)[rare], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[uses // CONTEXTS]), pa.array((uses % CONTEXTS).astype(np.int32)), pa.array(counts.astype(np.int64))], ["token", "context", "n"]
+                )
+
+    in_context = [F.sum(F.when(F.col("context") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in range(CONTEXTS)]
+    counted = cut_lineage(texts.select("text").mapInArrow(count, "token bigint, context int, n bigint").groupBy("token").agg(*in_context))
+    totals = np.array([n or 0 for n in counted.agg(*(F.sum(f"n{c}") for c in range(CONTEXTS))).first()], np.float64)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uses = np.column_stack([batch[f"n{c}"].to_numpy() for c in range(CONTEXTS)])
+            gains = (word_gains(uses, totals, contexts) / math.log(10)).astype(np.float32)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, gains.size + 1, CONTEXTS, dtype=np.int32)), pa.array(gains.ravel()))
+            yield pa.RecordBatch.from_arrays([batch["token"], pa.array(uses.sum(axis=1)), lists], ["token", "n", "gains"])
+
+    return cut_lineage(counted.mapInArrow(learn, "token bigint, n bigint, gains array<float>"))
+
+
+def _frequent_gains(words: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Gains of the tokens in the vocabulary, a row each; classes of their own have none."""
+    rows = words.orderBy(F.desc("n"), "token").limit(FREQUENT_WORDS).select("token", "gains").toArrow()
+    gains = np.zeros((len(vocabulary.tokens), CONTEXTS), np.float32)
+    place, found = vocabulary.find(rows["token"].to_numpy())
+    gains[place[found]] = rows["gains"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, CONTEXTS)[found]
+    return gains
+
+
+def _log_sums(words: DataFrame) -> np.ndarray:
+    """Log10 of what the shares of all words of the shared class, and one unseen word, add up to in each context."""
+    share = lambda c: (F.col("n") + SMOOTHING) * F.pow(F.lit(10.0), F.get("gains", F.lit(c)))
+    return np.log10([(total or 0) + SMOOTHING for total in words.agg(*(F.sum(share(c)) for c in range(CONTEXTS))).first()])
+
+
 @lru_cache(1)
 def _tables(key: int, load: Callable[[], list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Scores of each class after each context class, for both contexts, and the log of the normalising sums."""
@@ -227,23 +318,25 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     The model learns from the rows for which ``training`` holds. Scores are
     log10 probabilities of the whole text and its end: ``base_score`` by
-    smoothed word counts alone, ``score`` by the network. NULL and empty texts
+    smoothed word counts alone, ``score`` by both levels of the network. NULL and empty texts
     are only an end; repeated rows each count and each give a row; other
     columns are ignored. Without any training text all words are alike.
     """
     examples = docs.where(training).select("doc_id", "text")
-    counts = cut_lineage(count_tokens(examples))
-    vocabulary = build_vocabulary(counts)
+    vocabulary = build_vocabulary(cut_lineage(count_tokens(examples)))
     parameters = train_network(examples, vocabulary)
+    groups, contexts = group_contexts(parameters, vocabulary.class_counts)
+    words = learn_rare_words(examples, vocabulary, groups, contexts)
+    log_sums = _log_sums(words)
     context = docs.sparkSession.sparkContext
-    shared, network = context.broadcast(vocabulary), context.broadcast(parameters)
+    shared, network = context.broadcast((vocabulary, _frequent_gains(words, vocabulary))), context.broadcast(parameters)
     version = hash(parameters[0].tobytes())
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known = shared.value
+        known, gains = shared.value
         first, second, sums = _tables(version, _Loader(network))
         logs = np.log10(known.counts + SMOOTHING)
-        rows, rare = [], []
+        rows, rare, rare_after = [], [], []
         for text in batch["text"].to_pylist():
             tokens = _tokens(text)
             place, found = known.find(tokens)
@@ -251,23 +344,28 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             u, v = np.append(END, classes[:-1]), np.concatenate([[END, END], classes[:-2]])[: len(classes)]
             counted = logs[place[found]]
             chance = (first[u, classes] + second[v, classes] - sums[u, v]).sum(dtype=np.float64)
-            others = counted[classes[found] == OTHER].sum()
-            rows.append((len(tokens), int((known.counts[place[found]] > 0).sum()), counted.sum(), chance + others, int((classes == OTHER).sum())))
+            after = _contexts(classes, groups)
+            chance += counted[classes[found] == OTHER].sum() + gains[place[found], after[found]].sum(dtype=np.float64) - log_sums[after[classes == OTHER]].sum()
+            rows.append((len(tokens), int((known.counts[place[found]] > 0).sum()), counted.sum(), chance))
             rare.append(tokens[~found])
-        columns = [pa.array(list(c), t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))]
-        return pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *columns, pa.array(rare, pa.list_(pa.int64()))], names)
+            rare_after.append(after[~found])
+        columns = [pa.array(list(c), t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+        lists = [pa.array(rare, pa.list_(pa.int64())), pa.array(rare_after, pa.list_(pa.int32()))]
+        return pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *columns, *lists], names)
 
-    names = ["row", "doc_id", "n_tokens", "known", "counted", "chance", "others", "rare"]
+    names = ["row", "doc_id", "n_tokens", "known", "counted", "chance", "token", "context"]
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = cut_lineage(map_slices(rows, score, f"row bigint, doc_id {kind}, n_tokens bigint, known bigint, counted double, chance double, others bigint, rare array<bigint>"))
-    joined = scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left")
-    added = joined.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_counted"), F.count("n").alias("rare_known"))
-    rare_counted, others_mass = F.coalesce("rare_counted", F.lit(0.0)), float(vocabulary.class_counts[OTHER])
+    scored = cut_lineage(map_slices(rows, score, f"row bigint, doc_id {kind}, n_tokens bigint, known bigint, counted double, chance double, token array<bigint>, context array<int>"))
+    joined = scored.select("row", F.inline(F.arrays_zip("token", "context"))).join(words, "token", "left")
+    added = joined.groupBy("row").agg(
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_counted"), F.sum(F.get("gains", "context")).alias("rare_gained"), F.count("n").alias("rare_known")
+    )
+    rare_counted, rare_gained = F.coalesce("rare_counted", F.lit(0.0)), F.coalesce("rare_gained", F.lit(0.0))
     return scored.join(added, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
         (F.col("counted") + rare_counted - F.col("n_tokens") * math.log10(vocabulary.mass)).alias("base_score"),
-        (F.col("chance") + rare_counted - F.col("others") * math.log10(others_mass)).alias("score"),
+        (F.col("chance") + rare_counted + rare_gained).alias("score"),
     )
 
 

@@ -141,6 +141,32 @@ def test_base_scores_equal_word_counts_and_the_network_is_normalised(docs):
     assert (10.0 ** (first[3] + second[7] - sums[3, 7])).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_rare_words_have_chances_of_their_own_in_each_context(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CLASS_WORDS", 14)
+    rnd = random.Random(5)  # two made-up languages of 300 rare words each, with two frequent words of their own
+    said = lambda frequent, rare: " ".join(w for _ in range(20) for w in (rnd.choice(frequent), f"{rare}{rnd.randrange(300)}"))
+    texts = [said(["de", "het"], "n") if i % 2 else said(["the", "of"], "e") for i in range(400)]
+    questions = ["de n1 n2", "de e1 e2", "the e1 e2", "the n1 n2", "de n1 unheard", "the n1 unheard"]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(1_000 + i, t) for i, t in enumerate(questions)]
+    scored = by_id(language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") < 1_000))
+    same, other, same_too, other_too = (scored[1_000 + i].score for i in range(4))
+    assert min(same, same_too) > max(other, other_too) + 1
+
+
+def test_chances_of_rare_words_add_up_to_one(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "CLASS_WORDS", 20)
+    texts = docs.select("doc_id", "text")
+    vocabulary = language_model.build_vocabulary(language_model.count_tokens(texts))
+    network = language_model.Network(vocabulary.class_counts)
+    groups, contexts = language_model.group_contexts(network.parameters, vocabulary.class_counts)
+    words = language_model.learn_rare_words(texts, vocabulary, groups, contexts)
+    rows = words.collect()
+    counts = Counter(w for _, t, *_ in made_up_texts() for w in re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)))
+    assert sorted(r.n for r in rows) == sorted(n for _, n in counts.most_common()[20:])
+    shares = np.array([[math.log10(r.n + 0.1) + g for g in r.gains] for r in rows] + [[-1.0] * language_model.CONTEXTS])
+    assert (10 ** (shares - language_model._log_sums(words))).sum(axis=0) == pytest.approx(1)
+
+
 def test_texts_for_the_start_network_are_sought_in_parallel(spark, docs):
     texts = docs.select("doc_id", "text").repartition(24)
     vocabulary = language_model.build_vocabulary(language_model.count_tokens(texts))
