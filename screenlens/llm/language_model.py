@@ -46,8 +46,9 @@ NOISE = 64
 #: Texts, about, but no more than a tenth, that the driver reads one by one to train the network from which all partitions start.
 START_TEXTS = 4_000
 STEP = 0.2
-#: Contexts in which the words of the shared class are told apart, and how strongly their vectors are drawn to zero.
+#: Contexts in which the words of the shared class are told apart, the dimensions of these words' vectors, and how strongly they are drawn to zero.
 CONTEXTS = 16
+WORD_DIMENSIONS = 8
 DECAY = 0.5
 #: Texts counted together before their counts are shuffled.
 COUNTED_TEXTS = 4_096
@@ -223,7 +224,7 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary) -> list[np.ndarray]:
 
 
 def group_contexts(parameters: list[np.ndarray], class_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Group of each class by its context vectors (k-means), and a vector of unit length, about, for each group."""
+    """Group of each class by its context vectors (k-means), and a short vector of unit length, about, for each group."""
     vectors = np.hstack(parameters[1:3]).astype(np.float64)
     centres = vectors[np.argsort(-class_counts, kind="stable")[:CONTEXTS]].copy()
     for _ in range(20):
@@ -231,7 +232,9 @@ def group_contexts(parameters: list[np.ndarray], class_counts: np.ndarray) -> tu
         for group in np.unique(groups):
             centres[group] = np.average(vectors[groups == group], axis=0, weights=class_counts[groups == group])
     centres -= np.average(vectors, axis=0, weights=class_counts)
-    return groups, centres / max(np.sqrt((centres**2).sum(axis=1).mean()), 1e-9)
+    own, size, _ = np.linalg.svd(centres, full_matrices=False)
+    short = (own * size)[:, :WORD_DIMENSIONS]  # the directions in which the groups differ most
+    return groups, short / max(np.sqrt((short**2).sum(axis=1).mean()), 1e-9)
 
 
 def _contexts(classes: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -246,16 +249,23 @@ def word_gains(uses: np.ndarray, totals: np.ndarray, contexts: np.ndarray) -> np
     Noise-contrastive estimation whose noise words come up in every context as
     often as in the whole text; their expected counts stand in for a sample.
     """
-    kinds, kind = np.unique(uses, axis=0, return_inverse=True)  # most words are rare, and many rare words alike
+    keys = uses.astype(np.uint64) @ np.random.default_rng(11).integers(1 << 63, size=len(totals), dtype=np.uint64)
+    _, first, kind = np.unique(keys, return_index=True, return_inverse=True)  # most words are rare, and many rare words alike
+    kinds = uses[first]
     noise = NOISE * np.outer(kinds.sum(axis=1), totals / max(totals.sum(), 1))
-    vectors = np.zeros((len(kinds), contexts.shape[1]))
+    size = contexts.shape[1]
+    products = (contexts[:, :, None] * contexts[:, None]).reshape(len(contexts), -1)
+    vectors = np.zeros((len(kinds), size))
     for _ in range(12):
         true = 1 / (1 + NOISE * np.exp(-vectors @ contexts.T))
         slope = (kinds * (1 - true) - noise * true) @ contexts - DECAY * vectors
-        bend = np.einsum("wc,ci,cj->wij", (kinds + noise) * true * (1 - true), contexts, contexts, optimize=True) + DECAY * np.eye(contexts.shape[1])
+        bend = (((kinds + noise) * true * (1 - true)) @ products).reshape(-1, size, size) + DECAY * np.eye(size)
         step = np.linalg.solve(bend, slope[:, :, None])[:, :, 0]
-        vectors += step / np.maximum(1, np.abs(step @ contexts.T).max(axis=1))[:, None]
-    return (vectors @ contexts.T)[kind.ravel()]
+        longest = np.abs(step @ contexts.T).max(axis=1, initial=0)
+        vectors += step / np.maximum(1, longest)[:, None]
+        if longest.max(initial=0) < 1e-3:
+            break
+    return (vectors @ contexts.T)[kind]
 
 
 def learn_rare_words(texts: DataFrame, vocabulary: Vocabulary, groups: np.ndarray, contexts: np.ndarray) -> DataFrame:
