@@ -34,6 +34,39 @@ def drop_history(captures: DataFrame, verdicts: DataFrame) -> DataFrame:
     return drops.select("*", F.col("first.imaged_at").alias("first_crystal_at"), F.col("first.path").alias("first_crystal_path")).drop("first")
 
 
+def scored_photographs(captures: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``(plate, well, path, imaged_at, crystal)``: photographs of drops that have a time and a settled verdict, each once."""
+    taken = captures.where("plate is not null and well is not null and imaged_at is not null").select("plate", "well", "path", "imaged_at").distinct()
+    settled = settle_verdicts(verdicts).where("crystal is not null").select(F.col("id").alias("path"), "crystal")
+    return taken.join(settled, "path").select("plate", "well", "path", "imaged_at", "crystal")
+
+
+def drop_onsets(photographs: DataFrame) -> DataFrame:
+    """When a crystal appeared in each drop: the time that the fewest of its :func:`scored_photographs` contradict.
+
+    A crystal stays once grown, so photographs before the onset should show none
+    and later ones should. ``onset_at`` is NULL where having no crystal at all
+    is contradicted as little; of several times, the latest is taken.
+    """
+    times = photographs.groupBy("plate", "well", "imaged_at").agg(F.count_if("crystal").alias("yes"), F.count_if(~F.col("crystal")).alias("no"))
+    earlier = Window.partitionBy("plate", "well").orderBy("imaged_at").rowsBetween(Window.unboundedPreceding, -1)
+    # An onset is contradicted by every crystal before it and by every clear drop from it on.
+    excess = F.coalesce(F.sum(F.col("yes") - F.col("no")).over(earlier), F.lit(0))
+    best = F.min(F.struct("excess", (-F.unix_micros("imaged_at")).alias("latest"), "imaged_at"))
+    drops = times.withColumn("excess", excess).groupBy("plate", "well").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"), best.alias("best"))
+    with_onset = F.col("no") + F.col("best.excess")
+    return drops.select(
+        "plate", "well", (F.col("yes") + F.col("no")).alias("n_scored"), F.when(with_onset < F.col("yes"), F.col("best.imaged_at")).alias("onset_at"),
+        F.least(with_onset, "yes").alias("n_contradictions"),
+    )
+
+
+def onset_contradictions(photographs: DataFrame, onsets: DataFrame) -> DataFrame:
+    """The photographs whose verdict contradicts the onset of their drop."""
+    grown = F.coalesce(F.col("imaged_at") >= F.col("onset_at"), F.lit(False))
+    return photographs.join(onsets.select("plate", "well", "onset_at"), ["plate", "well"]).where(F.col("crystal") != grown)
+
+
 def plate_hit_rates(captures: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per plate: its drops, those with a verdict, and the share of these that have shown a crystal."""
     plates = drop_history(captures, verdicts).groupBy("plate").agg(

@@ -77,5 +77,5 @@ def archive_uploads_job(
 def drop_history_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the history of every drop as a table for later reports, and return it as read back."""
     output = output or work_dir(spark, "drop-history")
-    drop_history(read_table(spark, tables_dir, "captures"), read_table(spark, tables_dir, "verdicts")).write.mode("overwrite").parquet(output)
+    drop_history(read_table(spark, tables_dir, "captures"), read_table(spark, tables_dir, "verdicts")).write.parquet(output)
     return spark.read.parquet(output)

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from screenlens.plans import reports as R
+from screenlens.plans.curation import drop_onset_job
 from screenlens.plans.nightly import drop_history_job
 from screenlens.plans.sql import result_sql
 
@@ -23,6 +24,7 @@ REPORTS = {
 REPORTS["export_labels_job"] = R.export_labels
 REPORTS["sync_to_store_job"] = R.sync_plan_from_tables
 REPORTS["drop_history_job"] = drop_history_job
+REPORTS["drop_onset_job"] = drop_onset_job
 
 
 def norm(v):
