@@ -1,4 +1,4 @@
-"""Helpers the text operators share: Arrow passes over rows, and connected components."""
+"""Helpers the text operators share: Arrow passes over rows, and pairs of rows dealt in blocks."""
 
 from __future__ import annotations
 
@@ -87,30 +87,3 @@ def paired_blocks(members: DataFrame, group: list[str], left: str, size: int) ->
     lefts = dealt.where(left).withColumn("i", own("lefts")).withColumn("j", every("rights")).withColumn("is_left", F.lit(True))
     rights = dealt.withColumn("i", every("lefts")).withColumn("j", own("rights")).withColumn("is_left", F.lit(False))
     return lefts.union(rights).drop("lefts", "rights")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``(id, component)`` for every id in the links ``(a, b)``; the component is its smallest id.
-
-    Links are rewired towards the smallest neighbour, first from each id to its
-    larger neighbours, then to its smaller ones, until every component is a
-    star. A round moves one row per link, and a hub's links meet only its
-    minimum, so that no group is gathered. Links stay on the executors.
-    """
-    def rewired(pairs: DataFrame, hubs: DataFrame) -> DataFrame:
-        return pairs.join(hubs, "a").where("b != low").select(F.greatest("b", "low").alias("a"), F.least("b", "low").alias("b"))
-
-    stars = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        hubs = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = rewired(both.where("b > a"), hubs).union(stars.join(hubs, "a").select("a", F.col("low").alias("b"))).distinct()
-        hubs = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = rewired(large, hubs).union(hubs.select("a", F.col("low").alias("b")))
-        stars = cut_lineage(small.distinct())
-        after = stars.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("long"))).first()
-        if after == before:
-            break
-        before = after
-    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.llm.common import connected_components, paired_blocks, spanning_links
+from screenlens.llm.common import paired_blocks, spanning_links
+from screenlens.operators.components import connected_components
 from screenlens.session import cut_lineage, ship_package
 
 #: Vectors per pivot, and the most pivots (they are broadcast); both only set the size of the cells.

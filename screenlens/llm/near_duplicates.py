@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.llm.common import connected_components, join_ids, map_slices, paired_blocks, spanning_links
+from screenlens.llm.common import join_ids, map_slices, paired_blocks, spanning_links
 from screenlens.llm.shingles import mixed, shingle_set
+from screenlens.operators.components import connected_components
 from screenlens.session import cut_lineage
 
 #: Places of a chunk; one of them may differ.
