@@ -134,15 +134,18 @@ class Network:
             self.parameters = [p.copy() for p in start.parameters]
             self._squares = [s.copy() for s in start._squares]
 
-    def _descend(self, which: int, rows: np.ndarray, gradient: np.ndarray) -> None:
-        """Adagrad step on some rows, each given once for every time it was used."""
-        order = np.argsort(rows, kind="stable")
+    def _descend(self, rows: np.ndarray, gradients: dict[int, np.ndarray]) -> None:
+        """Adagrad step on some rows of the parameters named by number; each row is given once for every time it was used."""
+        order = np.argsort(rows.astype(np.int16), kind="stable")  # short integers are sorted by radix
         rows = rows[order]
-        first = np.flatnonzero(np.diff(rows, prepend=-1))
-        total, used = np.add.reduceat(gradient[order], first, axis=0), rows[first]
-        total /= np.sqrt(np.diff(first, append=len(rows)).astype(np.float32))[:, None]
-        self._squares[which][used] += total * total
-        self.parameters[which][used] += STEP * total / np.sqrt(self._squares[which][used])
+        first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        used, times = rows[first], np.concatenate([first[1:], [len(rows)]]) - first
+        scale = 1 / np.sqrt(times.astype(np.float32))[:, None]
+        for which, gradient in gradients.items():
+            total = np.add.reduceat(gradient[order], first, axis=0) * scale
+            squares = self._squares[which][used] + total * total
+            self._squares[which][used] = squares
+            self.parameters[which][used] += STEP * total / np.sqrt(squares)
 
     def read(self, classes: np.ndarray | None) -> None:
         """Train on single texts once they fill some steps; None trains on what is left."""
@@ -167,10 +170,9 @@ class Network:
             down = (surprise(context @ q[noise].T + b[noise, 0], noise) - 1).astype(np.float32)
             to_context = up[:, None] * q[word] + down @ q[noise]
             words = np.concatenate([word, noise])
-            self._descend(0, words, np.concatenate([up[:, None] * context, down.T @ context]))
-            self._descend(3, words, np.concatenate([up, down.sum(axis=0)])[:, None])
-            self._descend(1, u, to_context)
-            self._descend(2, v, to_context)
+            self._descend(words, {0: np.concatenate([up[:, None] * context, down.T @ context]), 3: np.concatenate([up, down.sum(axis=0)])[:, None]})
+            self._descend(u, {1: to_context})
+            self._descend(v, {2: to_context})
 
 
 def train_network(texts: DataFrame, vocabulary: Vocabulary) -> list[np.ndarray]:
