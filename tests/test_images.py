@@ -130,3 +130,8 @@ def test_column_decoder_equals_the_image_source(spark, tmp_path):
     theirs = {r.p: (r.image.height, r.image.width, r.image.nChannels, bytes(r.image.data))
               for r in builtin.select(normalize_file_uri(F.col("image.origin")).alias("p"), "image").collect()}
     assert ours == theirs and len(ours) == 4
+
+
+def test_codecs_use_no_temporary_files(spark):
+    I.decode_images(spark.createDataFrame([("a", bytearray(b"no image"))], "path string, content binary")).collect()
+    assert not spark._jvm.javax.imageio.ImageIO.getUseCache()
