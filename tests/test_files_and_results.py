@@ -113,3 +113,26 @@ def test_jdbc_writer_keeps_connections_under_the_limit(spark):
     v = spark.createDataFrame([("a", True)], "id string, crystal boolean")
     with pytest.raises(ValueError, match="below"):
         write_results_jdbc(v, "jdbc:none://nowhere", "marks", connections=JDBC_CONNECTION_LIMIT)
+
+
+def test_tasks_of_a_scan_do_not_grow_with_small_files(spark, workdir):
+    files = spark.range(300).select(
+        F.format_string("s3a://b/train-jpg/Clear/%d.jpeg", "id").alias("path"), F.encode(F.col("id").cast("string"), "UTF-8").alias("content")
+    )
+    write_files(files, rebase_to=("s3a://", workdir))
+    listed = scan_binary_files(spark, f"{workdir}/*/*/*/*.jpeg", alias=(workdir, "s3a://"))
+    assert listed.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert {(r.path, bytes(r.content)) for r in listed.collect()} == {(r.path, bytes(r.content)) for r in files.collect()}
+
+
+def test_a_listing_skips_what_file_sources_skip_and_opens_no_file(spark, workdir):
+    folder = os.path.join(workdir, "b", "train-jpg", "Clear")
+    os.makedirs(os.path.join(folder, "folder.jpeg"))
+    for name, content in {"a b%20.jpeg": b"x", "_a.jpeg": b"x", ".a.jpeg": b"x", "_k=1.jpeg": b"x", "empty.jpeg": b"", "a.JPEG": b"x"}.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    listed = scan_binary_files(spark, f"{workdir}/*/*/*/*.jpeg", alias=(workdir, "s3a://"))
+    os.remove(os.path.join(folder, "a b%20.jpeg"))
+    assert sorted(r.path for r in listed.select("path").collect()) == ["s3a://b/train-jpg/Clear/_k=1.jpeg", "s3a://b/train-jpg/Clear/a b%20.jpeg"]
+    with pytest.raises(Exception, match="a b%20.jpeg"):
+        listed.collect()
