@@ -64,3 +64,13 @@ def test_pixel_reports_never_shuffle_pixels(spark, data_root, name):
     plan = plan_text(getattr(IR, name)(spark, os.path.join(data_root, "sf0.01")))
     assert "Exchange" not in plan, plan
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
+
+
+def test_augmentation_listing_decodes_each_image_once(spark, workdir):
+    from screenlens.plans.jobs import augmentation_job
+
+    df = spark.createDataFrame([("s3a://b/train-jpg/Clear/1.jpeg", bytearray(b"no image"))], "path string, content binary")
+    write_files(df, rebase_to=("s3a://", f"{workdir}/in"))
+    listing = augmentation_job(spark, f"{workdir}/out", f"{workdir}/in/*/*/*/*.jpeg", alias=(f"{workdir}/in", "s3a://"))
+    assert plan_text(listing).count("screenlens_decode_image(") == 1
+    assert listing.count() == 0
