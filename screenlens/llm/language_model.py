@@ -103,12 +103,20 @@ class Vocabulary:
         return self.n_tokens + SMOOTHING * (self.n_distinct + 1)
 
 
+def most_frequent(words: DataFrame, column: str) -> pa.Table:
+    """``token`` and ``column`` of the most frequent ``words (token, n)``, most frequent first.
+
+    A task picks them: collecting an ordered limit would send the driver as many words from every partition.
+    """
+    return cut_lineage(words.orderBy(F.desc("n"), "token").limit(FREQUENT_WORDS).select("token", column)).toArrow()
+
+
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    rows = counts.where(F.col("token") != END_HASH).orderBy(F.desc("n"), "token").limit(FREQUENT_WORDS).toPandas()
+    rows = most_frequent(counts.where(F.col("token") != END_HASH), "n")
     ends = counts.where(F.col("token") == END_HASH).first()
-    tokens = np.append(rows["token"].to_numpy(np.int64), END_HASH)
-    n = np.append(rows["n"].to_numpy(np.int64), ends.n if ends else 0)
+    tokens = np.append(rows["token"].to_numpy(), END_HASH)
+    n = np.append(rows["n"].to_numpy(), ends.n if ends else 0)
     classes = np.where(np.arange(len(tokens)) < CLASS_WORDS, np.arange(len(tokens)) + 2, OTHER)
     classes[-1] = END
     own = np.full(CLASS_WORDS + 2, SMOOTHING)
@@ -302,7 +310,7 @@ def learn_rare_words(texts: DataFrame, vocabulary: Vocabulary, groups: np.ndarra
 
 def _frequent_gains(words: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Gains of the tokens in the vocabulary, a row each; classes of their own have none."""
-    rows = words.orderBy(F.desc("n"), "token").limit(FREQUENT_WORDS).select("token", "gains").toArrow()
+    rows = most_frequent(words, "gains")
     gains = np.zeros((len(vocabulary.tokens), CONTEXTS), np.float32)
     place, found = vocabulary.find(rows["token"].to_numpy())
     gains[place[found]] = rows["gains"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, CONTEXTS)[found]

@@ -302,3 +302,10 @@ def test_quality_separates_held_out_texts(spark):
 ])
 def test_empty_tables_stay_empty(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_most_frequent_words_come_in_order_of_their_counts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 3)
+    words = spark.createDataFrame([(t, 1 + t % 4) for t in range(40)], "token bigint, n bigint").repartition(5)
+    rows = language_model.most_frequent(words, "n").to_pylist()
+    assert rows == [{"token": t, "n": 4} for t in (3, 7, 11)]
