@@ -18,7 +18,7 @@ from screenlens.operators.splits import group_images, split_groups
 from screenlens.operators.tree import content_key
 from screenlens.operators.verdicts import settle_verdicts
 from screenlens.session import cut_lineage, register_codecs, work_dir
-from screenlens.tables import read_table
+from screenlens.tables import read_image_files, read_table
 
 
 def drop_onset_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -35,9 +35,10 @@ def split_by_drop_job(spark: SparkSession, tables_dir: str, output: str | None =
     """Divide the labelled images that decode into train and test, keeping drops and copies of a picture on one side."""
     output = output or work_dir(spark, "split-by-drop")
     register_codecs(spark)
-    labelled = read_table(spark, tables_dir, "image_files").select("path", "content", folder_label("path").alias("label")).where("label is not null")
-    decoded = decode_images(labelled).where("image.width > 0")
-    images = cut_lineage(decoded.select("path", F.col("label").cast("int").alias("label"), content_key().alias("digest")))
+    labelled = read_image_files(spark, tables_dir).select("path", "content", folder_label("path").alias("label")).where("label is not null")
+    # What does not decode explodes to no row; a filter would move to where the table is read, and decode there.
+    label = F.explode(F.when(F.col("image.width") > 0, F.array(F.col("label").cast("int"))))
+    images = cut_lineage(decode_images(labelled).select("path", label.alias("label"), content_key().alias("digest")))
     grouped = cut_lineage(group_images(images, read_table(spark, tables_dir, "captures")).select("path", "label", "group_path"))
     split_groups(grouped, test_share).write.partitionBy("split").parquet(output)
     return spark.read.parquet(output).select("path", "label", "group_path", "split")

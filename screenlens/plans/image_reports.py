@@ -15,13 +15,12 @@ from screenlens.functions.paths import folder, is_hidden
 from screenlens.operators import images as I
 from screenlens.operators.captures import imager_drift_by_week as _imager_drift_by_week
 from screenlens.session import register_codecs
-from screenlens.tables import read_table
+from screenlens.tables import read_image_files, read_table
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded images; the pixel operators leave out what did not decode, so no filter decodes it once more."""
-    files = read_table(spark, tables_dir, "image_files").select("path", "length", "content")
-    return I.decode_images(files).drop("content")
+    return I.decode_images(read_image_files(spark, tables_dir)).drop("content")
 
 
 def _with_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def image_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_brightness_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per label: exact image count and approximate quartiles of the mean pixel value."""
-    files = read_table(spark, tables_dir, "image_files").select("path", "content")
+    files = read_image_files(spark, tables_dir)
     labelled = files.select("path", "content", folder_label("path").alias("label")).where(F.col("label").isNotNull())
     dec = I.decode_images(labelled).select("label", "image")
     bright = I.image_channel_means(dec).select("label", "brightness")
@@ -95,7 +94,7 @@ def invalid_images_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     The decoder runs only for rows that are neither empty nor hidden: CASE
     branches are evaluated in order.
     """
-    files = read_table(spark, tables_dir, "image_files").select("path", "length", "content")
+    files = read_image_files(spark, tables_dir)
     register_codecs(spark)
     img = I.decode_image_column(F.col("content"), F.col("path"))
     reason = (
@@ -105,7 +104,8 @@ def invalid_images_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(~folder("path").isin(list(CLASS_NAMES)) | folder("path").isNull(), F.lit("unknown_folder"))
         .when(~F.col("path").endswith(".jpeg"), F.lit("extension"))
     )
-    return files.select("path", "length", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # A filter on the reason would move to where the table is read, and decode each image once more.
+    return files.select("path", "length", F.explode(F.array_compact(F.array(reason))).alias("reason"))
 
 
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

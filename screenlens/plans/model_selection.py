@@ -27,7 +27,7 @@ from screenlens.models.ranking import POOLED_LINEAR, rank_with_models
 from screenlens.models.validation import fit_without_fold, fold_of, out_of_fold
 from screenlens.operators.images import decode_images
 from screenlens.session import cut_lineage, work_dir
-from screenlens.tables import read_table
+from screenlens.tables import read_image_files
 
 
 def labelled_features(files: DataFrame, folds: int = 1, backbone: str = "channel_means") -> DataFrame:
@@ -132,10 +132,10 @@ def compare_models_job(
 
 def audit_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit the labels of the stored images."""
-    return label_audit_job(read_table(spark, tables_dir, "image_files").select("path", "content"), work_dir(spark, "label-review"))
+    return label_audit_job(read_image_files(spark, tables_dir).select("path", "content"), work_dir(spark, "label-review"))
 
 
 def tune_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune the classifier on the stored images over nine settings."""
-    files = read_table(spark, tables_dir, "image_files").select("path", "content")
+    files = read_image_files(spark, tables_dir).select("path", "content")
     return tune_classifier_job(files, work_dir(spark, "tuned-model"), (0.01, 0.05, 0.2), (0.0, 0.3, 1.0))

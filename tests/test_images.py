@@ -7,7 +7,10 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from screenlens.operators import images as I
-from screenlens.session import IMAGE_STRUCT
+from screenlens.plans.image_reports import invalid_images_report
+from screenlens.session import DECODE_FN, IMAGE_STRUCT
+from screenlens.sources import files
+from screenlens.tables import read_image_files
 
 GRID_2x2 = ["1 2 / 3 4", "2 1 / 4 3", "2 4 / 1 3", "1 3 / 2 4", "4 3 / 2 1", "3 4 / 1 2", "3 1 / 4 2", "4 2 / 3 1"]
 GRID_4x2 = ["1 2 3 4 / 5 6 7 8", "4 3 2 1 / 8 7 6 5", "0 3 7 0 / 0 2 6 0", "0 2 6 0 / 0 3 7 0",
@@ -135,3 +138,19 @@ def test_column_decoder_equals_the_image_source(spark, tmp_path):
 def test_codecs_use_no_temporary_files(spark):
     I.decode_images(spark.createDataFrame([("a", bytearray(b"no image"))], "path string, content binary")).collect()
     assert not spark._jvm.javax.imageio.ImageIO.getUseCache()
+
+
+def test_files_of_one_row_group_are_decoded_by_many_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(files, "FILES_PER_TASK", 20)
+    pixels = image_rows(spark, {f"s3a://b/train-jpg/Clear/{i}.jpeg": grid(GRID_4x2[0]) for i in range(60)})
+    stored = I.encode_images(pixels, fmt="png").select("path", F.length("encoded").cast("bigint").alias("length"), F.col("encoded").alias("content"))
+    broken = spark.createDataFrame([("s3a://b/train-jpg/Clear/x.jpeg", 3, b"abc")], stored.schema)
+    stored.union(broken).coalesce(1).write.parquet(f"{workdir}/image_files.parquet")
+    decoded = I.decode_images(read_image_files(spark, workdir)).select("image.width", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.width for r in decoded) == [-1] + [4] * 60
+    assert len({r.task for r in decoded}) > 1
+    report = invalid_images_report(spark, workdir)
+    assert [tuple(r) for r in report.collect()] == [("s3a://b/train-jpg/Clear/x.jpeg", 3, "undecodable")]
+    # The decoder runs where the files were dealt to, not where the one row group is read.
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert DECODE_FN not in plan.partition("RepartitionByExpression")[2]
