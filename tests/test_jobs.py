@@ -119,6 +119,18 @@ def test_stream_new_files_once_each(spark, workdir):
     assert len(ids) == len(set(ids)) == len(PATHS) + 2
 
 
+def test_small_triggers_start_one_task_and_keep_the_callers_settings(spark, workdir):
+    tree, results, ckpt = (os.path.join(workdir, n) for n in ("tree", "results", "ckpt"))
+    png_tree(spark, tree)
+    settings = spark.conf.getAll
+    S.stream_classify_new_files(spark, results, ckpt, f"{tree}/*/*-jpg/*/*.jpeg", (tree, "s3a://"),
+                                available_now=True, max_files_per_trigger=20).awaitTermination()
+    batches = [os.listdir(os.path.join(results, b)) for b in os.listdir(results) if b.startswith("batch=")]
+    assert [sum(n.endswith(".parquet") and n[0] != "." for n in b) for b in batches] == [1, 1]
+    assert sorted(r.id for r in read_results(spark, results).collect()) == sorted(PATHS)
+    assert spark.conf.getAll == settings
+
+
 def test_pipeline_scoring_as_columns_equals_mllib(spark, workdir):
     from pyspark.ml import PipelineModel
 
