@@ -115,12 +115,16 @@ class Vocabulary:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self._encoder = Encoder(ranks)
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._words = WordIds(lambda piece: array("I", self._encoder.encode_piece(piece.encode())).tobytes())
+        self._words = WordIds(lambda piece: array("I", self._encoder.encode_piece(piece)).tobytes())
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         return self._words.encode(text)
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The same for each text of an array; a NULL text has no ids."""
+        return self._words.encode_all(texts).cast(pa.binary())
+
     def decode(self, ids: bytes) -> str:
         """The text of packed token ids.
 
@@ -151,8 +155,7 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         vocabulary = _vocabulary(ranks.value)
-        ids = pa.array([vocabulary.encode(t or "") for t in batch["text"].to_pylist()], pa.binary())
-        return pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "token_ids"])
+        return pa.RecordBatch.from_arrays([batch["doc_id"], vocabulary.encode_all(batch["text"])], ["doc_id", "token_ids"])
 
     rows = docs.select("doc_id", "text")
     encoded = map_slices(rows, encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids binary")

@@ -18,6 +18,7 @@ import os
 import struct
 import zlib
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -127,8 +128,9 @@ class WordEncoder(WordIds):
         merge = tokenizer.model.tokenize
         # Byte-level vocabularies write visible bytes as themselves and all others as the characters from U+0100 on.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
-        super().__init__(lambda piece: array(code, [t.id for t in merge(piece.encode().decode("latin-1").translate(letters))]).tobytes())
+        others = iter(range(256, 512))
+        letters = "".join(chr(b if b in visible else next(others)) for b in range(256))
+        super().__init__(lambda piece: array(code, [t.id for t in merge(charmap_decode(piece, "strict", letters)[0])]).tobytes())
 
 
 @lru_cache(1)
@@ -161,9 +163,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> None
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(start, SLICE_ROWS)
-                for name, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
+                for name, encoded in zip(rows["doc_id"].to_pylist(), encoder.encode_all(rows["text"]).to_pylist()):
                     names.append(name)
-                    ids.append(encoder.encode(text or "") + end)
+                    ids.append(encoded + end)
                     lengths.append(len(ids[-1]) // encoder.width)
                     size += lengths[-1]
                     if size >= FILE_IDS or len(names) >= FILE_DOCS:

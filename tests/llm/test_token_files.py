@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -26,6 +27,18 @@ def test_words_are_encoded_as_whole_texts_are(tokenizer_path, monkeypatch):
         assert np.frombuffer(encoder.encode(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_many_texts_are_encoded_at_once_and_each_piece_once(tokenizer_path):
+    tokenizer, encoded = Tokenizer.from_file(tokenizer_path), []
+    encoder = token_files.WordEncoder(tokenizer)
+    encode_piece = encoder._encode_piece
+    encoder._encode_piece = lambda piece: encoded.append(piece) or encode_piece(piece)
+    texts = ["left out", "ends with spaces  ", "the end.\nThe next, the end;\nThe last", None, "", "été, Été.\nIt's 12\u00a0km", "\n", "'s x", "end.\nThe end"]
+    for _ in range(2):
+        found = encoder.encode_all(pa.array(texts).slice(1)).to_pylist()
+        assert [np.frombuffer(f, "<u2").tolist() for f in found] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
+    assert len(encoded) == len(set(encoded))
+
+
 @pytest.mark.parametrize("numbers", [[], [0], [7], [0] * 600, list(range(1_000)), [5, 5, 2**40, 2**63 - 1], sorted(random.Random(2).choices(range(10**6), k=700))])
 def test_rising_lists_return_every_number(numbers):
     packed = token_files.RisingList.pack(np.array(numbers, np.uint64))
